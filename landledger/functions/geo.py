@@ -151,6 +151,16 @@ def reproject_geom(geom: Column | str, projection: TransverseMercator = PT_TM06)
     )
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst may inline a projected column into every place that references
+    it; for a geometry that would repeat a whole-outline computation per
+    vertex.  Binding it through a one-element ``transform`` evaluates it once.
+    """
+    return F.transform(F.array(value), body).getItem(0)
+
+
 def _first_vertex(g: Column) -> tuple[Column, Column]:
     v = F.try_element_at(F.try_element_at(F.try_element_at(g, F.lit(1)), F.lit(1)), F.lit(1))
     return F.try_element_at(v, F.lit(1)), F.try_element_at(v, F.lit(2))
@@ -196,18 +206,24 @@ def centroid_lonlat(geom: Column | str) -> Column:
     null point.  Pass a column (not an inline expression) so the geometry is
     evaluated once.
     """
-    g = _col(geom)
+    return let(_col(geom), _centroid_of)
+
+
+def _centroid_of(g: Column) -> Column:
     ox, oy = _first_vertex(g)
 
     def ring_term(ring, j):
-        m = _ring_moments(ring, ox, oy)
         sign = F.when(j == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        s = sign * F.signum(m["c"])
-        return F.struct(
-            (sign * F.abs(m["c"])).alias("w"),
-            (s * m["sx"]).alias("mx"),
-            (s * m["sy"]).alias("my"),
-        )
+
+        def weigh(m):
+            s = sign * F.signum(m["c"])
+            return F.struct(
+                (sign * F.abs(m["c"])).alias("w"),
+                (s * m["sx"]).alias("mx"),
+                (s * m["sy"]).alias("my"),
+            )
+
+        return let(_ring_moments(ring, ox, oy), weigh)
 
     terms = F.flatten(F.transform(g, lambda poly: F.transform(poly, ring_term)))
     zero = F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
@@ -220,11 +236,15 @@ def centroid_lonlat(geom: Column | str) -> Column:
             (acc["my"] + t["my"]).alias("my"),
         ),
     )
-    ok = tot["w"] != 0
-    return F.struct(
-        F.when(ok, tot["mx"] / (F.lit(3.0) * tot["w"]) + ox).alias("lon"),
-        F.when(ok, tot["my"] / (F.lit(3.0) * tot["w"]) + oy).alias("lat"),
-    )
+
+    def point(t):
+        ok = t["w"] != 0
+        return F.struct(
+            F.when(ok, t["mx"] / (F.lit(3.0) * t["w"]) + ox).alias("lon"),
+            F.when(ok, t["my"] / (F.lit(3.0) * t["w"]) + oy).alias("lat"),
+        )
+
+    return let(tot, point)
 
 
 def planar_area(geom: Column | str) -> Column:
@@ -233,7 +253,10 @@ def planar_area(geom: Column | str) -> Column:
     Each polygon's first ring adds its absolute area and every further ring
     subtracts its absolute area, whatever the winding; polygons add up.
     """
-    g = _col(geom)
+    return let(_col(geom), _area_of)
+
+
+def _area_of(g: Column) -> Column:
     ox, oy = _first_vertex(g)
 
     def ring_area(ring, j):

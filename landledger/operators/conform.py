@@ -36,12 +36,16 @@ def parcel_centroids(parcels: DataFrame, projection: TransverseMercator = PT_TM0
     (the registry practice), then rounded half to even.  The reprojected
     geometry is projected into its own column so it is computed once.
     """
-    g = with_wgs84_geometry(parcels, projection)
-    c = centroid_lonlat("geom_wgs84")
-    return g.withColumn("_c", c).select(
-        *[x for x in parcels.columns],
-        round_half_even(F.col("_c.lat"), 6).alias("lat"),
-        round_half_even(F.col("_c.lon"), 6).alias("lon"),
+    from landledger.functions.geo import let
+
+    def rounded(c):
+        return F.struct(
+            round_half_even(c["lat"], 6).alias("lat"), round_half_even(c["lon"], 6).alias("lon")
+        )
+
+    point = let(centroid_lonlat(reproject_geom("geom", projection)), rounded)
+    return parcels.withColumn("_c", point).select(
+        *parcels.columns, F.col("_c.lat").alias("lat"), F.col("_c.lon").alias("lon")
     )
 
 

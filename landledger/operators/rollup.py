@@ -106,7 +106,8 @@ def parcel_rollup_exact(
     once.  With ``dedupe`` only the first row of each key counts: its values
     are taken as they are (nulls included) and its patches pair once.  Output
     columns: ``ROLLUP_COLUMNS`` minus the public doubles, plus
-    ``_eligible_dec`` and ``_total_dec``.
+    ``_eligible_dec``, ``_total_dec`` and ``_copies`` (parcel rows of the key
+    that count, i.e. how many times each of its patches pairs).
     """
     if order is None:
         order = F.col("object_id")
@@ -119,20 +120,21 @@ def parcel_rollup_exact(
             F.col("_ord"),
         )
         grouped = joined.groupBy("parcel_id").agg(first.alias("_r")).select(
-            "parcel_id", "_r.*"
+            "parcel_id", "_r.*", F.lit(1).cast("bigint").alias("_copies")
         )
         sums = [
             F.col("_key_eligible").alias("_eligible_dec"),
             F.col("_key_n").alias("n_subparcels"),
             F.col("_key_n_eligible").alias("n_eligible_subparcels"),
         ]
-        grouped = grouped.select("parcel_id", *FIRST_VALUE_COLUMNS, *sums)
+        grouped = grouped.select("parcel_id", *FIRST_VALUE_COLUMNS, *sums, "_copies")
     else:
         grouped = joined.groupBy("parcel_id").agg(
             *[first_non_null(c, F.col("_ord")) for c in FIRST_VALUE_COLUMNS],
             F.sum("_key_eligible").alias("_eligible_dec"),
             F.sum("_key_n").alias("n_subparcels"),
             F.sum("_key_n_eligible").alias("n_eligible_subparcels"),
+            F.count(F.lit(1)).alias("_copies"),
         )
     return grouped.select(
         "parcel_id",
@@ -143,6 +145,7 @@ def parcel_rollup_exact(
         .cast("bigint")
         .alias("n_eligible_subparcels"),
         exact("total_ha").alias("_total_dec"),
+        "_copies",
     )
 
 
@@ -159,9 +162,9 @@ def parcel_rollup_public(exact_rollup: DataFrame) -> DataFrame:
         "lat",
         "lon",
         F.col("_eligible_dec").cast("double").alias("eligible_ha"),
-        F.bround(F.col("_total_dec") - F.col("_eligible_dec"), 4)
-        .cast("double")
-        .alias("non_eligible_ha"),
+        round_half_even(
+            F.col("_total_dec").cast("double") - F.col("_eligible_dec").cast("double"), 4
+        ).alias("non_eligible_ha"),
         "n_subparcels",
         "n_eligible_subparcels",
     )
@@ -175,13 +178,14 @@ def eligible_share(eligible: Column, total: Column) -> Column:
     return F.when(total != 0, round_half_even(eligible / total * F.lit(100.0), 2))
 
 
-def holding_totals(rollup: DataFrame) -> DataFrame:
+def holding_totals(rollup: DataFrame, carry=()) -> DataFrame:
     """Per non-null holding: name, areas, residual, share and counts.
 
     ``rollup`` is an exact parcel roll-up.  The name is the first non-null one
     in ascending ``parcel_id`` order.  The holding-level ``groupBy`` combines
     partial sums map-side, so a holding owning a large share of parcels does
-    not concentrate rows in one task.
+    not concentrate rows in one task.  ``carry`` names columns constant per
+    holding (such as a source tag) to keep.
     """
     agg = (
         rollup.filter(F.col("holding_id").isNotNull())
@@ -194,6 +198,7 @@ def holding_totals(rollup: DataFrame) -> DataFrame:
             F.count_if(F.col("n_eligible_subparcels") > 0).alias("n_eligible_parcels"),
             F.sum("n_subparcels").cast("bigint").alias("n_subparcels"),
             F.sum("n_eligible_subparcels").cast("bigint").alias("n_eligible_subparcels"),
+            *[F.min(c).alias(c) for c in carry],
         )
     )
     e = F.col("_e").cast("double")
@@ -203,10 +208,11 @@ def holding_totals(rollup: DataFrame) -> DataFrame:
         "holding_name",
         e.alias("eligible_ha"),
         t.alias("total_ha"),
-        F.bround(F.col("_t") - F.col("_e"), 4).cast("double").alias("non_eligible_ha"),
+        round_half_even(t - e, 4).alias("non_eligible_ha"),
         eligible_share(e, t).alias("eligible_pct"),
         "n_parcels",
         "n_eligible_parcels",
         "n_subparcels",
         "n_eligible_subparcels",
+        *carry,
     )

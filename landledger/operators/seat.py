@@ -188,7 +188,7 @@ def seat_parcel(rollup: DataFrame, dominant: DataFrame, fill: bool = True) -> Da
     )
 
 
-def holdings_from_rollup(rollup: DataFrame, fill: bool = True) -> DataFrame:
+def holdings_from_rollup(rollup: DataFrame, fill: bool = True, carry=()) -> DataFrame:
     """Per holding: totals, dominant parish and seat parcel (20 columns).
 
     ``rollup`` is an exact parcel roll-up.  The three parts are aggregates on
@@ -197,7 +197,7 @@ def holdings_from_rollup(rollup: DataFrame, fill: bool = True) -> DataFrame:
     """
     dom = dominant_parish(rollup)
     seat = seat_parcel(rollup, dom, fill=fill)
-    tot = holding_totals(rollup)
+    tot = holding_totals(rollup, carry=carry)
     return tot.join(dom, "holding_id", "left").join(seat, "holding_id", "left").select(
-        *BASELINE_COLUMNS
+        *BASELINE_COLUMNS, *carry
     )

@@ -32,19 +32,21 @@ def scan_subparcels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reproject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parcel vertex converted to WGS84 ``[lon, lat]``."""
-    p = I.parcels(spark, data_dir).filter(F.col("geom").isNotNull())
+    p = I.geometry_parcels(spark, data_dir).filter(F.col("geom").isNotNull())
     return C.with_wgs84_geometry(p.select("object_id", "geom")).select("object_id", "geom_wgs84")
 
 
 def centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's centroid in degrees (after reprojection), 6 decimals."""
-    p = I.parcels(spark, data_dir).select("object_id", "geom")
+    p = I.geometry_parcels(spark, data_dir).select("object_id", "geom")
     return C.parcel_centroids(p).select("object_id", "lat", "lon")
 
 
 def parcel_geometry_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline area against declared area, to find registry errors."""
-    p = I.parcels(spark, data_dir).filter(F.col("geom").isNotNull() & (F.size("geom") > 0))
+    p = I.geometry_parcels(spark, data_dir).filter(
+        F.col("geom").isNotNull() & (F.size("geom") > 0)
+    )
     geom_ha = planar_area("geom") / F.lit(10000.0)
     declared = nan_to_null("area_ha")
     return p.select(

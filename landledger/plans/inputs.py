@@ -46,8 +46,26 @@ def field_plots(spark, data_dir):
     return load(spark, data_dir, FIELD_PLOTS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Geometry work is CPU-heavy per row; a table stored as one large row group
+    would otherwise be processed by one task.  A large input already splits
+    into many partitions and is left untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def geometry_parcels(spark, data_dir):
+    """The parcel table, spread over the cores before geometry work."""
+    return spread(parcels(spark, data_dir))
+
+
 def conformed_parcels(spark, data_dir):
-    return conform_parcels(parcels(spark, data_dir))
+    return conform_parcels(geometry_parcels(spark, data_dir))
 
 
 def flagged_patches(spark, data_dir):
