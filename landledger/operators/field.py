@@ -105,7 +105,8 @@ def harmonise_source(latest: DataFrame, parishes: DataFrame, cover_classes: Data
             "n_subparcels"
         ),
         F.when(elig, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("n_eligible_subparcels"),
-        F.coalesce(exact(e), F.lit(None).cast(EXACT)).alias("_eligible_dec"),
+        # Sums and rankings count a missing area as 0, as for registry parcels.
+        F.coalesce(exact(e), F.lit(0).cast(EXACT)).alias("_eligible_dec"),
         exact(total).alias("_total_dec"),
     )
 

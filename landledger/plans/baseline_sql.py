@@ -36,10 +36,15 @@ WS_CHARS = _sql_string(WHITE_SPACE)
 
 # Parcel centroid (lat, lon) per object_id: vertices as rows, projected,
 # shifted to the first vertex, shoelace sums per ring, holes negative.
-PARCEL_POINTS_SQL = f"""
+def parcel_points_sql(source: str = "parcels") -> str:
+    """CTEs ending in ``parcel_points(object_id, lat, lon)`` over ``source``."""
+    return _POINTS_TEMPLATE.replace("__SOURCE__", source)
+
+
+_POINTS_TEMPLATE = f"""
 polys AS (
   SELECT object_id, unnest(geom) AS poly, unnest(generate_series(1, len(geom))) AS pi
-  FROM parcels WHERE geom IS NOT NULL
+  FROM __SOURCE__ WHERE geom IS NOT NULL AND object_id IS NOT NULL
 ),
 rings AS (
   SELECT object_id, pi, unnest(poly) AS ring, unnest(generate_series(1, len(poly))) AS ri FROM polys
@@ -106,6 +111,8 @@ parcel_points AS (
   FROM points
 )"""
 
+PARCEL_POINTS_SQL = parcel_points_sql()
+
 CONFORMED_SQL = f"""
 pc AS (
   SELECT p.object_id, trim(p.parcel_ref, {WS_CHARS}) AS parcel_id,
@@ -187,8 +194,7 @@ SELECT parcel_id, holding_id, holding_name, parcel_name, total_ha, parish, munic
 FROM pr
 """
 
-HOLDINGS_BASELINE_SQL = f"""
-WITH {PARCEL_POINTS_SQL},{CONFORMED_SQL}
+_HB_SELECT = """
 SELECT tot.holding_id, tot.holding_name,
        CAST(tot.e AS DOUBLE) AS eligible_ha, CAST(tot.t AS DOUBLE) AS total_ha,
        CAST(round_even(tot.t - tot.e, 4) AS DOUBLE) AS non_eligible_ha,
@@ -203,3 +209,8 @@ SELECT tot.holding_id, tot.holding_name,
        seat.seat_parcel_total_ha, seat.lat, seat.lon
 FROM tot LEFT JOIN dom USING (holding_id) LEFT JOIN seat USING (holding_id)
 """
+
+# CTEs ending with ``hb``: the holdings baseline, for queries built on it.
+BASELINE_CTES = f"{PARCEL_POINTS_SQL},{CONFORMED_SQL},\nhb AS ({_HB_SELECT})"
+
+HOLDINGS_BASELINE_SQL = f"WITH {BASELINE_CTES}\nSELECT * FROM hb"
