@@ -160,13 +160,16 @@ def read_table(
 
 
 def _reader_schema(spark, path, spec, fmt, options):
-    # A header-only peek gives the file's column names without reading rows,
-    # so the required-column check still names what is missing.
+    # The file's own column names feed the required-column check: a CSV header
+    # is read without touching the rows; JSON keys come from inference over a
+    # small sample of the lines (a required key absent from the sample is
+    # absent from the data in any realistic export).
     if fmt == "csv":
         head = spark.read.options(**options).option("header", "true").csv(path).schema
         names = head.fieldNames()
     else:
-        names = spec.names
+        ratio = str(options.get("samplingRatio", "0.05"))
+        names = spark.read.option("samplingRatio", ratio).json(path).schema.fieldNames()
     declared = dict(spec.columns)
     from pyspark.sql.types import StructField, StructType
 
