@@ -117,12 +117,12 @@ def holding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdings_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per holding: totals, seat parish, seat parcel and seat point (20 columns)."""
-    return S.holdings_from_rollup(I.exact_rollup(spark, data_dir))
+    return S.holdings_from_rollup(I.exact_rollup(spark, data_dir, materialize=True))
 
 
 def holdings_baseline_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline with each repeated parcel key reduced to its lowest object_id row."""
-    return S.holdings_from_rollup(I.exact_rollup(spark, data_dir, dedupe=True))
+    return S.holdings_from_rollup(I.exact_rollup(spark, data_dir, dedupe=True, materialize=True))
 
 
 def point_features(holdings: DataFrame) -> DataFrame:

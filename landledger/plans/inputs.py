@@ -72,8 +72,24 @@ def flagged_patches(spark, data_dir):
     return flag_eligible(conform_subparcels(subparcels(spark, data_dir)), cover_classes(spark, data_dir))
 
 
-def exact_rollup(spark, data_dir, dedupe: bool = False):
-    """Exact parcel roll-up of the registry; ``dedupe`` keeps one row per key."""
-    return parcel_rollup_exact(
+def exact_rollup(spark, data_dir, dedupe: bool = False, materialize: bool = False):
+    """Exact parcel roll-up of the registry; ``dedupe`` keeps one row per key.
+
+    With ``materialize`` the roll-up is checkpointed once (to the shared
+    ``spark.checkpoint.dir``) for jobs that read it from several branches -
+    totals, dominant parish and seat parcel - instead of each branch scanning
+    and shuffling the inputs again.  The roll-up is parcel grain without
+    outlines, far smaller than its inputs.
+    """
+    r = parcel_rollup_exact(
         conformed_parcels(spark, data_dir), flagged_patches(spark, data_dir), dedupe=dedupe
     )
+    return materialized(r) if materialize else r
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back."""
+    from landledger.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

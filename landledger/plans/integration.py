@@ -28,7 +28,9 @@ def harmonise_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged_exact(spark, data_dir):
-    return FR.merge_sources(I.exact_rollup(spark, data_dir), _harmonised(spark, data_dir))
+    return FR.merge_sources(
+        I.exact_rollup(spark, data_dir, materialize=True), _harmonised(spark, data_dir)
+    )
 
 
 def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
