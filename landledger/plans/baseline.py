@@ -160,7 +160,7 @@ def write_holdings_outputs(
     """Run the baseline once and write the holdings CSV and the seat GeoJSON.
 
     The result is written as a Parquet table first and both files are derived
-    from it, so the pipeline runs once and its lineage is cut.
+    from it, so the baseline runs once and its lineage is cut.
     """
     base = out_dir.rstrip("/")
     holdings_baseline(spark, data_dir).write.mode("overwrite").parquet(f"{base}/holdings")
