@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm import exact_dedup, knn, licence_scan, mixing, secret_scan, sharding
+from landledger.llm import exact_dedup, knn, licence_scan, mixing, near_dups, secret_scan, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +67,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", F.transform("embedding", whole).alias("vector")
     )
     return knn.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return near_dups.near_duplicates(_documents(spark, data_dir), words=3, similarity=0.9)
