@@ -7,16 +7,19 @@ than such a pair can spoil: in one group at most one part differs, and the subse
 the remaining parts has the same content in both sets.  A signature is the hash of such
 a subset.  Documents that share a signature are compared by their complete sets.
 
-Not all pairs of a signature are compared.  First each document meets the one before
-it; where a signature's documents still belong to different components afterwards,
-documents of different components meet.
+The pairs of a signature are not listed.  First each document meets the one before it.
+Where a signature's documents still belong to different components afterwards, clusters
+of such documents are compared in blocks, as products of incidence matrices, which put
+out one link for each document that joins a component.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -30,6 +33,9 @@ BAND = 1.25
 #: Groups of parts that are sure to agree up to one part, so that not all of these are empty.
 SURE_GROUPS = 2
 PARTS = 2
+#: Elements of the sets in one block of a cluster, and columns of an incidence matrix.
+BLOCK_ELEMENTS = 1 << 16
+COLUMNS = 1 << 10
 
 
 def _mix(z: np.ndarray) -> np.ndarray:
@@ -151,10 +157,13 @@ def _signed(words: int, similarity: float) -> Callable[[Batches], Batches]:
 def _sets(words: int, similarity: float) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            sets = [shingles(t, words) for t in batch.column("text").to_pylist()]
+            # Another text under a repeated id is not the one that was chosen.
+            wanted = zip(batch.column("node").to_pylist(), batch.column("text").to_pylist())
+            found = {n: s for n, s in ((n, shingles(t, words)) for n, t in wanted) if _node(s) == n}
+            sets = list(found.values())
             longs = lambda arrays: pa.array([a.astype(np.int64) for a in arrays], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), longs(sets), longs([signatures(s, similarity) for s in sets])],
+                [pa.array(list(found), pa.int64()), longs(sets), longs([signatures(s, similarity) for s in sets])],
                 ["node", "elements", "signatures"],
             )
 
@@ -172,6 +181,58 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     ).select("a", "b")
 
 
+def _forest(similarity: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Links that join the similar sets of a block, one for each set but the first of a component."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sizes = rows["elements"].map(len).to_numpy()
+        owner = np.repeat(np.arange(len(rows)), sizes)
+        _, element, seen = np.unique(np.concatenate(rows["elements"].tolist()), return_inverse=True, return_counts=True)
+        column = np.cumsum(seen > 1) - 1  # an element of one set alone is in no intersection
+        owner, element = owner[seen[element] > 1], column[element[seen[element] > 1]]
+        order = np.argsort(element, kind="stable")
+        owner, element = owner[order], element[order]
+        both = np.zeros((len(rows), len(rows)), np.float32)
+        for low in range(0, int((seen > 1).sum()), COLUMNS):
+            at = slice(*np.searchsorted(element, [low, low + COLUMNS]))
+            held = np.zeros((len(rows), COLUMNS), np.float32)
+            held[owner[at], element[at] - low] = 1
+            both += held @ held.T
+        linked = 1000 * both >= round(similarity * 1000) * (sizes[:, None] + sizes - both)
+        nodes, open_rows, links = rows["node"].to_numpy(), np.ones(len(rows), bool), []
+        for start in range(len(rows)):
+            front = [start] if open_rows[start] else []
+            open_rows[start] = False
+            while front:
+                reached = np.flatnonzero(linked[front].any(0) & open_rows)
+                open_rows[reached] = False
+                links += [(nodes[start], nodes[i]) for i in reached]
+                front = reached.tolist()
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return run
+
+
+def _links_within(sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that join all similar sets of each ``cluster`` (column ``component``).
+
+    A cluster is cut into blocks of bounded size, and every two blocks whose set sizes
+    can match meet in a task of their own.
+    """
+    shares = sets.groupBy("component").agg(
+        F.ceil(F.sum(F.size("elements")) / F.lit(BLOCK_ELEMENTS)).alias("shares")
+    )
+    band = F.floor(F.log(F.size("elements")) / F.lit(-math.log(similarity) + 1e-9))
+    share = F.pmod(F.xxhash64("node"), F.col("shares"))
+    return (
+        sets.join(shares, "component")
+        .select("component", "node", "elements", share.alias("own"), F.explode(F.array(band, band - 1)).alias("band"), "shares")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+        .select("component", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "elements")
+        .groupBy("component", "band", "i", "j").applyInPandas(_forest(similarity), "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.9) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id, text``).
 
@@ -200,23 +261,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.9) ->
     chosen = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(active, "node")
     sets = texts.join(chosen, "doc_id").select("node", "text").mapInArrow(
         _sets(words, similarity), "node long, elements array<long>, signatures array<long>"
-    ).dropDuplicates(["node"]).checkpoint()
+    ).checkpoint()
     links = _similar(pairs, sets, similarity).checkpoint()
     labels = connected_components(links, sets.select("node")).checkpoint()
 
-    # Signatures whose documents are still in more than one component.
-    members = sets.select("node", F.explode("signatures").alias("signature")).join(labels, "node")
-    split = members.groupBy("signature").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).filter("low < high").select("signature")
-    members = members.join(split, "signature").checkpoint()
-    others = members.select("signature", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    open_pairs = members.withColumnRenamed("node", "a").join(others, "signature").filter(
-        "component < of_b"
-    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _similar(open_pairs.join(pairs, ["a", "b"], "left_anti"), sets, similarity).checkpoint()
-    if not more.isEmpty():
-        labels = connected_components(links.unionByName(more), sets.select("node"))
+    # Signatures of three documents or more that are still in different components.
+    members = sets.select("node", F.explode("signatures").alias("signature"))
+    split = members.join(labels, "node").groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count("*").alias("n"), F.min("node").alias("first"),
+    ).filter("low < high and n > 2").select("signature", "first")
+    met = members.join(split, "signature").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct().checkpoint()
+    if not met.isEmpty():
+        clusters = connected_components(met, met.select(F.explode(F.array("a", "b")).alias("node")))
+        links = links.unionByName(_links_within(sets.join(clusters, "node"), similarity))
+        labels = connected_components(links, sets.select("node"))
 
     group = F.when(F.col("n_shingles") == 0, None).otherwise(F.coalesce("component", "node"))
     grouped = rows.join(labels, "node", "left").select("doc_id", "n_shingles", group.alias("group"))
