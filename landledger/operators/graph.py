@@ -47,25 +47,23 @@ def _canon(edges: DataFrame) -> DataFrame:
     ).filter(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _digest(edges: DataFrame) -> tuple:
+    """Number of edges and a sum of their hashes; two rounds that agree in it are equal."""
+    spread = F.xxhash64("a", "b").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(spread)).first())
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    ``edges`` has string columns ``a`` and ``b``; ``nodes`` has column ``node``
+    ``edges`` has columns ``a`` and ``b`` of one type; ``nodes`` has column ``node``
     (isolated nodes are labelled with themselves).  Returns ``node, component``.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    cur = _canon(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _canon(_small_star(_large_star(cur))).checkpoint()
-        changed = nxt.join(cur, ["a", "b"], "left_anti").limit(1).count() > 0 or (
-            cur.join(nxt, ["a", "b"], "left_anti").limit(1).count() > 0
-        )
-        cur = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    cur, before = _canon(edges).checkpoint(), None
+    while (now := _digest(cur)) != before:
+        before, cur = now, _canon(_small_star(_large_star(cur))).checkpoint()
     # In the converged graph every node is linked to its component's minimum.
     label = _directed(cur).groupBy("u").agg(F.min("v").alias("mv")).select(
         F.col("u").alias("node"), F.least(F.col("u"), F.col("mv")).alias("component")
