@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm import exact_dedup, knn, licence_scan, mixing, near_dups, secret_scan, sharding
+from landledger.llm import exact_dedup, knn, licence_scan, mixing, near_dups, neural_lm, pieces, secret_scan, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +74,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_dups.near_duplicates(_documents(spark, data_dir), words=3, similarity=0.9)
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece vocabulary file of a folder, by default that of ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of each document, and whether they decode to its text."""
+    return pieces.encode_documents(_documents(spark, data_dir), piece_model())
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document; a seventh of them is held out from training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    scores = neural_lm.score_texts(_documents(spark, data_dir), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
