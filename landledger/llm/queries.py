@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm import exact_dedup, knn, licence_scan, mixing, near_dups, neural_lm, pieces, secret_scan, sharding
+from landledger.llm import exact_dedup, knn, licence_scan, mixing, near_dups, neural_lm, pieces, quality, secret_scan, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +92,10 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
     scores = neural_lm.score_texts(_documents(spark, data_dir), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of each document under a model of trusted ones, and whether it is kept."""
+    return quality.classify(
+        _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    )
