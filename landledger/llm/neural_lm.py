@@ -25,8 +25,9 @@ from landledger.session import checkpoint_dir
 #: Words with a class each, and classes by ending for the rest.
 TOP_WORDS = 512
 ENDINGS = 127
-#: Words whose counts every task holds; the counts of rarer ones are joined.
-HEAD_WORDS = 100_000
+#: Every task holds the counts of words with this share of all tokens or more, so at most
+#: 1 / share words; the counts of rarer ones are joined.
+HEAD_SHARE = 1e-6
 #: No word holds white space, so this stands for the end of a text.
 END = b"\n"
 WIDTH, NOISE, STEPS, RATE = 32, 10, 400, 0.03
@@ -162,7 +163,8 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
         F.sum("n").alias("n")
     ).checkpoint()
     tokens, vocabulary = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas()
+    head = counts.filter(F.col("n") >= tokens * HEAD_SHARE).toPandas()
+    head = head.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     classes = Classes([bytes(w) for w in head["word"]], head["n"].to_numpy())
     end = int(classes.of[classes.index[END]]) if END in classes.index else 0
 

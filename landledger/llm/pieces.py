@@ -51,8 +51,13 @@ class Vocabulary:
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("a piece of this vocabulary reaches over the start of a word")
         self.longest = max(map(len, self.ids), default=1)
+        #: Length of the longest piece that starts with these two characters.
+        self.reach: dict[str, int] = {}
+        for piece in self.ids:
+            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
         self._pairs: dict[tuple[str, str], bool] = {}
         self._words: dict[str, tuple[int, ...]] = {}
+        self._older: dict[str, tuple[int, ...]] = {}
 
     def compatible(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` from its characters ends in these two pieces."""
@@ -102,6 +107,36 @@ class Vocabulary:
             at = last[at]
         return pieces[::-1]
 
+    def path(self, word: str) -> list[str]:
+        """Pieces of a whole word: the same path, found from the left by the longest pieces.
+
+        Only one path leads to a position, so a position without a way on is left for good.
+        """
+        size, ids, pairs, reach = len(word), self.ids, self._pairs, self.reach
+        starts, untried, closed = [0], [min(reach.get(word[:2], 1), size)], set()
+        while (at := starts[-1]) < size:
+            left = word[starts[-2] : at] if at else ""
+            length = untried[-1]
+            while length:
+                piece = word[at : at + length]
+                if (length == 1 or piece in ids) and at + length not in closed:
+                    if not left:
+                        break
+                    fits = pairs.get((left, piece))
+                    if fits or (fits is None and self.compatible(left, piece)):
+                        break
+                length -= 1
+            if length:
+                untried[-1] = length - 1
+                at += length
+                starts.append(at)
+                untried.append(min(reach.get(word[at : at + 2], 1), size - at))
+            else:
+                closed.add(at)
+                starts.pop()
+                untried.pop()
+        return [word[a:b] for a, b in zip(starts, starts[1:])]
+
     def piece_ids(self, pieces: list[str]) -> tuple[int, ...]:
         """Their ids; a character outside the vocabulary becomes its UTF-8 bytes."""
         return tuple(chain.from_iterable(
@@ -113,8 +148,8 @@ class Vocabulary:
         ids = self._words.get(word)
         if ids is None:
             if len(self._words) > CACHED_WORDS:
-                self._words.clear()
-            ids = self.piece_ids(self.trace(word, self.forward(word, 0, None, len(word)), 0, len(word)))
+                self._words, self._older = {}, self._words
+            ids = self._older.get(word) or self.piece_ids(self.path(word))
             self._words[word] = ids
         return ids
 
@@ -316,7 +351,6 @@ def _rest(vocabulary: Vocabulary, text: str, start: int, end: int) -> np.ndarray
     if last is None:
         return np.empty(0, np.int32)
     # The state at the end says where the last piece stops, so the word's own prefix is traced.
-    path = vocabulary.trace(text, vocabulary.forward(text, last, None, end), last, end)
     return np.concatenate([
-        vocabulary.encode(text[start:last]), np.array(vocabulary.piece_ids(path), np.int32)
+        vocabulary.encode(text[start:last]), np.array(vocabulary.piece_ids(vocabulary.path(text[last:end])), np.int32)
     ])
