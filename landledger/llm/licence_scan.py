@@ -110,7 +110,8 @@ RULES = (
 
 _IDS = {words: name for name, words in SENTENCES.items()}
 _LONGEST = max(map(len, _IDS)) * 2
-_ENDS = re.compile(r"[.;:!?]+(?=\s|$)|\n\s*\n")
+#: The colon of an SPDX tag does not end a sentence.
+_ENDS = re.compile(r"(?<!Identifier)[.;:!?]+(?=\s|$)|\n\s*\n")
 _WORDS = re.compile(r"[a-z0-9]+")
 
 
