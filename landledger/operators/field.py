@@ -116,17 +116,17 @@ def merge_sources(primary: DataFrame, secondary: DataFrame) -> DataFrame:
 
     ``primary`` is an exact parcel roll-up, ``secondary`` a harmonised field
     table.  Secondary rows without a tax number, or whose holding is in the
-    primary registry, are left out; exact duplicate rows are collapsed, so
-    merging the same data twice adds nothing.
+    primary registry, are left out, so merging the same data twice adds nothing.
+    A primary that is itself a merged universe keeps its source labels.
     """
     seen = primary.filter(F.col("holding_id").isNotNull()).select("holding_id").distinct()
     extra = (
         secondary.filter(F.col("holding_id").isNotNull())
         .join(seen, "holding_id", "left_anti")
-        .distinct()
         .withColumn("source", F.lit("field"))
     )
-    prim = primary.withColumn("source", F.lit("parcels")).withColumn(
+    source = F.col("source") if "source" in primary.columns else F.lit("parcels")
+    prim = primary.withColumn("source", source).withColumn(
         "eligible_ha", F.col("_eligible_dec").cast("double")
     ).withColumn(
         "non_eligible_ha", residual(F.col("_total_dec").cast("double"), F.col("_eligible_dec").cast("double"))

@@ -208,7 +208,8 @@ def holding_totals(rollup: DataFrame, carry=()) -> DataFrame:
         "holding_name",
         e.alias("eligible_ha"),
         t.alias("total_ha"),
-        round_half_even(t - e, 4).alias("non_eligible_ha"),
+        # Rounded on the exact sums: as doubles, a tie such as 0.16495 can fall to either side.
+        F.bround(F.col("_t") - F.col("_e"), 4).cast("double").alias("non_eligible_ha"),
         eligible_share(e, t).alias("eligible_pct"),
         "n_parcels",
         "n_eligible_parcels",

@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
+    StructType,
     TimestampType,
 )
 
@@ -151,28 +153,27 @@ def read_table(
     Parquet and ORC carry their schema; for JSON and CSV the declared schema is
     handed to the reader, so no inference pass runs over the data.
     """
-    reader = spark.read.options(**(options or {}))
+    options = ({"header": "true"} if fmt == "csv" else {}) | (options or {})
+    reader = spark.read.options(**options)
     if fmt in ("json", "csv"):
         if fmt == "csv" and any(isinstance(t, ArrayType) for _, t in spec.columns):
             raise ValueError(f"{spec.name}: CSV cannot carry nested geometry")
-        reader = reader.schema(_reader_schema(spark, path, spec, fmt, options or {}))
+        reader = reader.schema(_reader_schema(spark, path, spec, fmt, options))
     return conform_to_spec(reader.format(fmt).load(path), spec)
 
 
 def _reader_schema(spark, path, spec, fmt, options):
-    # The file's own column names feed the required-column check: a CSV header
-    # is read without touching the rows; JSON keys come from inference over a
-    # small sample of the lines (a required key absent from the sample is
-    # absent from the data in any realistic export).
+    """Declared types for the columns that the files themselves name.
+
+    A CSV header is read without its rows.  JSON leaves null fields out, so a
+    column counts as present when any line has its key.
+    """
     if fmt == "csv":
-        head = spark.read.options(**options).option("header", "true").csv(path).schema
-        names = head.fieldNames()
+        names = spark.read.options(**options).csv(path).schema.fieldNames()
     else:
-        ratio = str(options.get("samplingRatio", "0.05"))
-        names = spark.read.option("samplingRatio", ratio).json(path).schema.fieldNames()
+        keys = F.explode(F.json_object_keys("value"))
+        names = sorted(r[0] for r in spark.read.text(path).select(keys).distinct().collect())
     declared = dict(spec.columns)
-    from pyspark.sql.types import StructField, StructType
-
     return StructType([StructField(n, declared.get(n, StringType()), True) for n in names])
 
 

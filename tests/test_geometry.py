@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from landledger.functions.geo import centroid_lonlat, planar_area, reproject_geom
 
@@ -120,4 +119,3 @@ def test_parcel_centroids_match_brute_force(spark):
             assert abs(lon - b[0]) <= 5.1e-7 and abs(lat - b[1]) <= 5.1e-7
             checked += 1
     assert checked > 100
-    assert F is not None

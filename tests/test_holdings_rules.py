@@ -1,7 +1,6 @@
 """Holdings rules on the hand-built registry, plus invariants on the scale data."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from landledger.operators import conform as C
 from landledger.operators import quality as Q
@@ -119,4 +118,3 @@ def test_repartitioning_changes_nothing(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
-    assert F is not None
