@@ -197,27 +197,23 @@ def source_overlap(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     return out.select(*[F.col(c).cast("bigint").alias(c) for c in out.columns])
 
 
-def _with_seat_municipality(integrated: DataFrame, merged: DataFrame) -> DataFrame:
-    seat = merged.select(
-        F.col("parcel_id").alias("seat_parcel_id"), F.col("municipality").alias("_m")
-    )
-    return integrated.join(seat, "seat_parcel_id", "left")
+def seated_holdings(merged: DataFrame) -> DataFrame:
+    """Integrated holdings with the ``municipality`` of their seat parcel."""
+    return holdings_from_rollup(merged, carry=["source"], seat_values=["municipality"])
 
 
-def municipality_by_source(integrated: DataFrame, merged: DataFrame) -> DataFrame:
+def municipality_by_source(seated: DataFrame) -> DataFrame:
     """Holdings and eligible area by seat-parcel municipality and source."""
-    j = _with_seat_municipality(integrated, merged)
-    return j.groupBy(F.col("_m").alias("municipality"), "source").agg(
+    return seated.groupBy("municipality", "source").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_holdings"),
         F.sum(exact("eligible_ha")).cast("double").alias("eligible_ha"),
     )
 
 
-def survey_strata(integrated: DataFrame, merged: DataFrame) -> DataFrame:
+def survey_strata(seated: DataFrame) -> DataFrame:
     """Sampling-frame strata: holdings by seat municipality and size band."""
-    j = _with_seat_municipality(integrated, merged)
-    return j.groupBy(
-        F.col("_m").alias("municipality"), size_band(F.col("eligible_ha")).alias("band")
+    return seated.groupBy(
+        "municipality", size_band(F.col("eligible_ha")).alias("band")
     ).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_holdings"),
         F.count_if(F.col("source") == "field").cast("bigint").alias("n_field"),

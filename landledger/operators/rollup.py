@@ -115,19 +115,13 @@ def parcel_rollup_exact(
     totals = patch_totals_by_key(patches)
     joined = rows.join(totals, "parcel_id", "left")
     if dedupe:
-        first = F.min_by(
-            F.struct(*FIRST_VALUE_COLUMNS, "_key_eligible", "_key_n", "_key_n_eligible"),
-            F.col("_ord"),
-        )
-        grouped = joined.groupBy("parcel_id").agg(first.alias("_r")).select(
-            "parcel_id", "_r.*", F.lit(1).cast("bigint").alias("_copies")
-        )
-        sums = [
-            F.col("_key_eligible").alias("_eligible_dec"),
-            F.col("_key_n").alias("n_subparcels"),
-            F.col("_key_n_eligible").alias("n_eligible_subparcels"),
-        ]
-        grouped = grouped.select("parcel_id", *FIRST_VALUE_COLUMNS, *sums, "_copies")
+        # One aggregate per column, not one struct, so that unused columns are pruned.
+        grouped = joined.groupBy("parcel_id").agg(
+            *[F.min_by(c, "_ord").alias(c) for c in FIRST_VALUE_COLUMNS],
+            F.min_by("_key_eligible", "_ord").alias("_eligible_dec"),
+            F.min_by("_key_n", "_ord").alias("n_subparcels"),
+            F.min_by("_key_n_eligible", "_ord").alias("n_eligible_subparcels"),
+        ).withColumn("_copies", F.lit(1).cast("bigint"))
     else:
         grouped = joined.groupBy("parcel_id").agg(
             *[first_non_null(c, F.col("_ord")) for c in FIRST_VALUE_COLUMNS],
@@ -178,14 +172,26 @@ def eligible_share(eligible: Column, total: Column) -> Column:
     return F.when(total != 0, round_half_even(eligible / total * F.lit(100.0), 2))
 
 
-def holding_totals(rollup: DataFrame, carry=()) -> DataFrame:
+def holding_measures() -> list[Column]:
+    """Public areas and share of a holding from its exact sums ``_e`` and ``_t``."""
+    e = F.col("_e").cast("double")
+    t = F.col("_t").cast("double")
+    return [
+        e.alias("eligible_ha"),
+        t.alias("total_ha"),
+        # Rounded on the exact sums: as doubles, a tie such as 0.16495 can fall to either side.
+        F.bround(F.col("_t") - F.col("_e"), 4).cast("double").alias("non_eligible_ha"),
+        eligible_share(e, t).alias("eligible_pct"),
+    ]
+
+
+def holding_totals(rollup: DataFrame) -> DataFrame:
     """Per non-null holding: name, areas, residual, share and counts.
 
     ``rollup`` is an exact parcel roll-up.  The name is the first non-null one
     in ascending ``parcel_id`` order.  The holding-level ``groupBy`` combines
     partial sums map-side, so a holding owning a large share of parcels does
-    not concentrate rows in one task.  ``carry`` names columns constant per
-    holding (such as a source tag) to keep.
+    not concentrate rows in one task.
     """
     agg = (
         rollup.filter(F.col("holding_id").isNotNull())
@@ -198,22 +204,14 @@ def holding_totals(rollup: DataFrame, carry=()) -> DataFrame:
             F.count_if(F.col("n_eligible_subparcels") > 0).alias("n_eligible_parcels"),
             F.sum("n_subparcels").cast("bigint").alias("n_subparcels"),
             F.sum("n_eligible_subparcels").cast("bigint").alias("n_eligible_subparcels"),
-            *[F.min(c).alias(c) for c in carry],
         )
     )
-    e = F.col("_e").cast("double")
-    t = F.col("_t").cast("double")
     return agg.select(
         "holding_id",
         "holding_name",
-        e.alias("eligible_ha"),
-        t.alias("total_ha"),
-        # Rounded on the exact sums: as doubles, a tie such as 0.16495 can fall to either side.
-        F.bround(F.col("_t") - F.col("_e"), 4).cast("double").alias("non_eligible_ha"),
-        eligible_share(e, t).alias("eligible_pct"),
+        *holding_measures(),
         "n_parcels",
         "n_eligible_parcels",
         "n_subparcels",
         "n_eligible_subparcels",
-        *carry,
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.numeric import EXACT
-from landledger.operators.rollup import holding_totals
+from landledger.operators.rollup import holding_measures
 
 BASELINE_COLUMNS = [
     "holding_id",
@@ -106,8 +106,6 @@ def dominant_parish(rollup: DataFrame) -> DataFrame:
 
 
 def _candidates(rollup: DataFrame, dominant: DataFrame) -> DataFrame:
-    # Joining on the holding alone keeps the join co-partitioned with the
-    # holding-level aggregates; the parish test is a filter after it.
     d = dominant.select("holding_id", "seat_parish")
     return rollup.filter(F.col("holding_id").isNotNull() & F.col("parish").isNotNull()).join(
         d, "holding_id"
@@ -188,16 +186,60 @@ def seat_parcel(rollup: DataFrame, dominant: DataFrame, fill: bool = True) -> Da
     )
 
 
-def holdings_from_rollup(rollup: DataFrame, fill: bool = True, carry=()) -> DataFrame:
+def holdings_from_rollup(rollup: DataFrame, carry=(), seat_values=()) -> DataFrame:
     """Per holding: totals, dominant parish and seat parcel (20 columns).
 
-    ``rollup`` is an exact parcel roll-up.  The three parts are aggregates on
-    ``holding_id`` and share one hash partitioning, so the two left joins add
-    no exchange.
+    ``rollup`` is an exact parcel roll-up, read once: parcels are grouped by
+    (holding, parish) with their sums and the seat choice inside each parish,
+    then by holding to add up the sums and choose the parish.  Parcels without
+    a parish count in the totals only.  Every value is an aggregate of its own,
+    so a job that needs no seat point reads no outlines.
+
+    ``carry`` names columns constant per holding (such as a source tag) to
+    keep; ``seat_values`` names further columns to take from the seat parcel.
     """
-    dom = dominant_parish(rollup)
-    seat = seat_parcel(rollup, dom, fill=fill)
-    tot = holding_totals(rollup, carry=carry)
-    return tot.join(dom, "holding_id", "left").join(seat, "holding_id", "left").select(
-        *BASELINE_COLUMNS, *carry
+    order = _candidate_order()
+
+    def filled(c):
+        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order))
+
+    seat = {
+        "seat_parcel_id": F.min_by("parcel_id", order),
+        "seat_parcel_name": filled("parcel_name"),
+        "seat_parcel_eligible_ha": F.min_by("_eligible_dec", order).cast("double"),
+        "seat_parcel_total_ha": filled("total_ha"),
+        "lat": filled("lat"),
+        "lon": filled("lon"),
+    } | {c: F.min_by(c, order) for c in seat_values}
+    counts = ["n_parcels", "n_eligible_parcels", "n_subparcels", "n_eligible_subparcels"]
+    by_parish = rollup.filter(F.col("holding_id").isNotNull()).groupBy("holding_id", "parish").agg(
+        F.min(F.when(F.col("holding_name").isNotNull(), F.struct("parcel_id", "holding_name"))).alias("_name"),
+        F.sum("_eligible_dec").alias("_e"),
+        F.sum(F.coalesce(F.col("_total_dec"), F.lit(0).cast(EXACT))).alias("_t"),
+        F.count(F.lit(1)).alias("n_parcels"),
+        F.count_if(F.col("n_eligible_subparcels") > 0).alias("n_eligible_parcels"),
+        F.sum("n_subparcels").alias("n_subparcels"),
+        F.sum("n_eligible_subparcels").alias("n_eligible_subparcels"),
+        *[F.min(c).alias(c) for c in carry],
+        *[value.alias(f"_seat_{c}") for c, value in seat.items()],
+    )
+    best = F.when(F.col("parish").isNotNull(), F.struct(
+        (-F.col("_e")).alias("a"), (-F.col("_t")).alias("b"), F.col("parish").alias("c")
+    ))
+    chosen = {
+        "seat_parish": F.col("parish"),
+        "seat_parish_eligible_ha": F.col("_e").cast("double"),
+        "seat_parish_total_ha": F.col("_t").cast("double"),
+        "seat_parish_n_parcels": F.col("n_parcels"),
+    } | {c: F.col(f"_seat_{c}") for c in seat}
+    holdings = by_parish.groupBy("holding_id").agg(
+        F.min("_name")["holding_name"].alias("holding_name"),
+        F.sum("_e").alias("_e"),
+        F.sum("_t").alias("_t"),
+        *[F.sum(c).cast("bigint").alias(c) for c in counts],
+        *[F.min(c).alias(c) for c in carry],
+        *[F.min_by(value, best).alias(c) for c, value in chosen.items()],
     )
+    return holdings.select(
+        "holding_id", "holding_name", *holding_measures(), *counts, *chosen, *carry
+    ).select(*BASELINE_COLUMNS, *carry, *seat_values)

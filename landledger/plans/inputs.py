@@ -46,22 +46,15 @@ def field_plots(spark, data_dir):
     return load(spark, data_dir, FIELD_PLOTS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def geometry_parcels(spark, data_dir):
+    """The parcel table, dealt to ``spark.landledger.scanPartitions`` tasks when that is set.
 
-    Geometry work is CPU-heavy per row; a table stored as one large row group
-    would otherwise be processed by one task.  A large input already splits
-    into many partitions and is left untouched (no shuffle).
+    Geometry work is heavy per row.  Set it for a layer stored in few large row
+    groups, which few tasks would otherwise read; it costs a shuffle of the outlines.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def geometry_parcels(spark, data_dir):
-    """The parcel table, spread over the cores before geometry work."""
-    return spread(parcels(spark, data_dir))
+    layer = parcels(spark, data_dir)
+    count = spark.conf.get("spark.landledger.scanPartitions", None)
+    return layer.repartition(int(count)) if count else layer
 
 
 def conformed_parcels(spark, data_dir):
@@ -72,24 +65,8 @@ def flagged_patches(spark, data_dir):
     return flag_eligible(conform_subparcels(subparcels(spark, data_dir)), cover_classes(spark, data_dir))
 
 
-def exact_rollup(spark, data_dir, dedupe: bool = False, materialize: bool = False):
-    """Exact parcel roll-up of the registry; ``dedupe`` keeps one row per key.
-
-    With ``materialize`` the roll-up is checkpointed once (to the shared
-    ``spark.checkpoint.dir``) for jobs that read it from several branches -
-    totals, dominant parish and seat parcel - instead of each branch scanning
-    and shuffling the inputs again.  The roll-up is parcel grain without
-    outlines, far smaller than its inputs.
-    """
-    r = parcel_rollup_exact(
+def exact_rollup(spark, data_dir, dedupe: bool = False):
+    """Exact parcel roll-up of the registry; ``dedupe`` keeps one row per key."""
+    return parcel_rollup_exact(
         conformed_parcels(spark, data_dir), flagged_patches(spark, data_dir), dedupe=dedupe
     )
-    return materialized(r) if materialize else r
-
-
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back."""
-    from landledger.session import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -29,7 +29,7 @@ def harmonise_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged_exact(spark, data_dir):
     return FR.merge_sources(
-        I.exact_rollup(spark, data_dir, materialize=True), _harmonised(spark, data_dir)
+        I.exact_rollup(spark, data_dir), _harmonised(spark, data_dir)
     )
 
 
@@ -55,14 +55,12 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings and eligible area by seat municipality and source."""
-    merged = _merged_exact(spark, data_dir)
-    return FR.municipality_by_source(FR.integrated_holdings(merged), merged)
+    return FR.municipality_by_source(FR.seated_holdings(_merged_exact(spark, data_dir)))
 
 
 def survey_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey sampling strata by seat municipality and size band."""
-    merged = _merged_exact(spark, data_dir)
-    return FR.survey_strata(FR.integrated_holdings(merged), merged)
+    return FR.survey_strata(FR.seated_holdings(_merged_exact(spark, data_dir)))
 
 
 def field_farm_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,18 @@ def test_baseline_has_no_window_and_few_exchanges(spark):
     plan = _plan(B.holdings_baseline(spark, scale_dir("sf0.001")))
     assert "Window" not in plan
     shuffles = len(re.findall(r"(?<!Broadcast)Exchange (hashpartitioning|RoundRobin|SinglePartition|rangepartitioning)", plan))
-    assert shuffles <= 8, shuffles
+    assert shuffles <= 6, shuffles
+
+
+@pytest.mark.parametrize("job", [T.top_holdings, T.holding_size_bands, D.zone_summary])
+def test_jobs_without_a_seat_point_read_no_outlines(spark, job):
+    plan = _plan(job(spark, scale_dir("sf0.001")))
+    assert "parcel_ref" in plan and "geom" not in plan
+
+
+def test_no_job_runs_while_the_delta_is_planned(spark):
+    plan = _plan(CH.holdings_delta(spark, scale_dir("sf0.001")))
+    assert "ExistingRDD" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark):
