@@ -64,13 +64,17 @@ def join_subparcels(parcels: DataFrame, patches: DataFrame) -> DataFrame:
     ``parcels`` is a conformed parcel table, ``patches`` a flagged sub-parcel
     table.  Parcels without patches give one row with null patch columns and
     ``eligible`` false; patches whose key is null or matches no parcel are
-    dropped.
+    dropped.  Parcels without patches are added after an inner join, as Spark can
+    split a key with very many patches there and not in an outer join.
     """
     p = parcels.filter(F.col("parcel_id").isNotNull()).select("object_id", "parcel_id")
     s = patches.filter(F.col("parcel_id").isNotNull()).select(
         "parcel_id", "subparcel_no", "cover_class", "sub_area_ha", "eligible"
     )
-    return p.join(s, "parcel_id", "left").select(
+    alone = p.join(s.select("parcel_id").distinct(), "parcel_id", "left_anti").withColumn(
+        "eligible", F.lit(False)
+    )
+    return p.join(s, "parcel_id").unionByName(alone, allowMissingColumns=True).select(
         "object_id",
         "parcel_id",
         "subparcel_no",

@@ -78,7 +78,10 @@ itot AS (
 ih AS (
   SELECT itot.holding_id, itot.source, itot.holding_name,
          CAST(itot.e AS DOUBLE) AS eligible_ha, CAST(itot.t AS DOUBLE) AS total_ha,
-         round_even(CAST(itot.t AS DOUBLE) - CAST(itot.e AS DOUBLE), 4) AS non_eligible_ha,
+         -- Half to even on the exact sums; round_even would turn them into doubles first.
+         CAST(CASE WHEN CAST(abs(itot.t - itot.e) * 10000000000 AS HUGEINT) % 1000000 = 500000
+                   THEN round((itot.t - itot.e) * 0.5, 4) * 2
+                   ELSE round(itot.t - itot.e, 4) END AS DOUBLE) AS non_eligible_ha,
          CASE WHEN itot.t <> 0 THEN round_even(CAST(itot.e AS DOUBLE) / CAST(itot.t AS DOUBLE) * 100 * 100, 0) / 100 END AS eligible_pct,
          CAST(itot.n_parcels AS BIGINT) AS n_parcels,
          CAST(itot.n_eligible_parcels AS BIGINT) AS n_eligible_parcels,
