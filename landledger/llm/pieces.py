@@ -14,6 +14,7 @@ is then traced back on its own.  ``sentencepiece`` only reads the vocabulary fil
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from itertools import chain
 
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 CHUNK = 1 << 15
 CACHED_WORDS = 400_000
 SPACE = "▁"
-_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 State = tuple[int, int]
 
 
@@ -51,6 +51,9 @@ class Vocabulary:
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("a piece of this vocabulary reaches over the start of a word")
         self.longest = max(map(len, self.ids), default=1)
+        marks = re.escape("".join(sorted(self._marks())))
+        #: What is encoded on its own: spaces with the symbols or the letters after them.
+        self.parts = re.compile(f"{SPACE}*[{marks}]+|{SPACE}*[^{SPACE}{marks}]+|{SPACE}+")
         #: Length of the longest piece that starts with these two characters.
         self.reach: dict[str, int] = {}
         for piece in self.ids:
@@ -59,6 +62,14 @@ class Vocabulary:
         self._words: dict[str, tuple[int, ...]] = {}
         self._older: dict[str, tuple[int, ...]] = {}
 
+    def _marks(self) -> set[str]:
+        """Symbols that no piece joins with a letter, so that none reaches from one to the other."""
+        joined = {(a, b) for p in self.ids for a, b in zip(p, p[1:]) if a != SPACE}
+        marks = {c for pair in joined for c in pair if not (c.isalpha() or c.isdecimal())} | set(string.whitespace)
+        while mixed := {c for a, b in joined if (a in marks) != (b in marks) for c in (a, b) if c in marks}:
+            marks -= mixed
+        return marks
+
     def compatible(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` from its characters ends in these two pieces."""
         known = self._pairs.get((left, right))
@@ -144,18 +155,19 @@ class Vocabulary:
         ))
 
     def word(self, word: str) -> tuple[int, ...]:
-        """Ids of one word with the spaces before it."""
-        ids = self._words.get(word)
-        if ids is None:
-            if len(self._words) > CACHED_WORDS:
-                self._words, self._older = {}, self._words
-            ids = self._older.get(word) or self.piece_ids(self.path(word))
-            self._words[word] = ids
+        """Ids of a part of the text that is new to the cache."""
+        if len(self._words) > CACHED_WORDS:
+            self._words, self._older = {}, self._words
+        ids = self._words[word] = self._older.get(word) or self.piece_ids(self.path(word))
         return ids
 
     def encode(self, marked: str) -> np.ndarray:
         """Ids of a text in which spaces are marked."""
-        return np.fromiter(chain.from_iterable(map(self.word, _WORDS.findall(marked))), np.int32)
+        known = self._words.get
+        ids: list[int] = []
+        for part in self.parts.findall(marked):
+            ids += known(part) or self.word(part)
+        return np.array(ids, np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding puts first."""
