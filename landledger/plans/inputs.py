@@ -22,6 +22,16 @@ def load(spark: SparkSession, data_dir: str, spec) -> DataFrame:
     return read_table(spark, table_path(data_dir, spec.name), spec)
 
 
+def require_tables(spark: SparkSession, data_dir: str, *specs) -> None:
+    """Raise one ``ValueError`` naming every required column that any of the tables lacks."""
+    missing = []
+    for spec in specs:
+        present = spark.read.parquet(table_path(data_dir, spec.name)).columns
+        missing += [f"{spec.name}.{c}" for c in spec.names if c not in present]
+    if missing:
+        raise ValueError(f"missing required column(s): {', '.join(missing)}")
+
+
 def parcels(spark, data_dir):
     return load(spark, data_dir, PARCELS)
 
@@ -67,6 +77,7 @@ def flagged_patches(spark, data_dir):
 
 def exact_rollup(spark, data_dir, dedupe: bool = False):
     """Exact parcel roll-up of the registry; ``dedupe`` keeps one row per key."""
+    require_tables(spark, data_dir, PARCELS, SUBPARCELS, COVER_CLASSES)
     return parcel_rollup_exact(
         conformed_parcels(spark, data_dir), flagged_patches(spark, data_dir), dedupe=dedupe
     )

@@ -4,6 +4,8 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from landledger.operators.field import merge_sources
 from landledger.operators.rollup import holding_totals
 from landledger.plans import inputs, integration
@@ -29,6 +31,15 @@ def test_json_with_rarely_filled_columns(spark, scratch_dir):
     assert (rows.count(), rows.filter("area_ha is not null").count()) == (200, 1)
 
 
+def test_missing_columns_of_all_tables_are_named_at_once(spark, scratch_dir):
+    lacking = {"parcels": "parish", "subparcels": "area_ha", "cover_classes": None}
+    for name, column in lacking.items():
+        table = spark.read.parquet(f"{scale_dir('sf0.001')}/{name}.parquet")
+        table.drop(*filter(None, [column])).write.parquet(f"{scratch_dir}/lacking/{name}.parquet")
+    with pytest.raises(ValueError, match=r"parcels\.parish, subparcels\.area_ha$"):
+        inputs.exact_rollup(spark, f"{scratch_dir}/lacking")
+
+
 def test_second_merge_keeps_labels(spark):
     folder = scale_dir("sf0.001")
     field = integration._harmonised(spark, folder)
