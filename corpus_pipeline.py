@@ -35,8 +35,8 @@ def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near-duplicates on five-word shingles, the document with the smallest id."""
-    groups = near_dups.near_duplicates(docs, words=5)
+    """Of documents that share four fifths of their five-word shingles, the one with the smallest id."""
+    groups = near_dups.near_duplicates(docs, words=5, similarity=0.8)
     return _chosen(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 

@@ -233,7 +233,7 @@ def _links_within(sets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.9) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id, text``).
 
     Documents link when the Jaccard similarity of their shingle sets is ``similarity``

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from landledger.llm import exact_dedup, knn, near_dups
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -45,6 +46,15 @@ def test_near_duplicates_match_all_pairs(spark, words, similarity):
     assert [found[i]["n_shingles"] for i in range(len(texts))] == list(map(len, sets))
 
 
+def test_corpus_keeps_one_of_two_texts_that_differ_in_two_words(spark):
+    words = WORDS[:100]  # 86 of 106 shingles are shared
+    changed = [{30: "other", 60: "another"}.get(i, w) for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(WORDS[200:300]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(9)
     for size in (8, 12, 25, 60, 150, 700):
