@@ -1,165 +1,202 @@
 """Quality classifier: perplexity under a Kneser-Ney model of trusted text.
 
-Texts are read as word forms: frequent words as they are, other words by their shape,
-and a word that repeats the one before it as a repetition.  An interpolated modified
-Kneser-Ney bigram model of trusted documents gives each document a perplexity.  Documents
-outside their language's limits, set from quantiles of trusted documents, are rejected: noise
-is hard to predict, repetitive junk too easy.
+An interpolated modified Kneser-Ney bigram model of the words of trusted documents gives each
+document a perplexity.  Every word of theirs is in the model.  A word that repeats the one before
+it counts as a repetition, and from the third time in a row as a word never seen.  The model is a table of n-gram weights, joined to the n-grams
+of the documents.  Documents outside their language's limits, set from quantiles of trusted
+documents, are rejected: noise and runs of one word are hard to predict, formulaic text too easy.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger.session import checkpoint_dir
 
 #: Trusted documents that the model is fitted on, chosen by a hash of their id.
 TRUSTED_SAMPLE = 4_000
-#: Word forms of the model, by frequency in the trusted documents; the last is for all others.
-FORMS = 1_500
-REPEATED = "="
+#: Forms that are no words: the start and end of a text, a repetition, and one after another.
+EDGE, REPEATED, RUN = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0], np.uint64)
 #: Average tokens added to each text, so that a short one is not judged by a few words.
 STEADY = 20
 #: A language's limits lie this many times as far from its median as its 5 % and 95 % quantiles.
 MARGIN = 3.0
-CACHED_WORDS = 400_000
-_SYMBOL = re.compile(r"[^\w]|_")
+#: Texts whose n-grams are gathered together: at most so many, and so many characters.
+GATHERED_TEXTS, GATHERED_CHARACTERS = 1 << 14, 1 << 24
 Batches = Iterator[pa.RecordBatch]
 
 
-def shape(word: str) -> str:
-    """What kind of word it is: letters in small or all capitals, digits, and its symbols."""
-    core = word.rstrip(".,;:")
-    kind = "A" if len(core) > 1 and core.isupper() else "a" if any(map(str.isalpha, core)) else ""
-    return "~" + kind + "0" * any(map(str.isdigit, core)) + "".join(sorted(set(_SYMBOL.findall(core))))
+def forms(text: str | None) -> np.ndarray:
+    """Hashes of the words of ``text`` behind one for its start."""
+    found = (text or "").split()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+    again = hashes[1:] == hashes[:-1]
+    hashes[1:][again] = REPEATED
+    hashes[2:][again[1:] & again[:-1]] = RUN
+    return np.r_[EDGE, hashes]
 
 
-def _count_forms(batches: Batches) -> Batches:
-    table: Counter[str] = Counter()
-    for batch in batches:
-        for text in batch.column("text").to_pylist():
-            found = (text or "").split()
-            table.update(found)
-            table.update(map(shape, found))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(table), pa.string()), pa.array(list(table.values()), pa.int64())], ["form", "n"]
+def _ngrams(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``key, text, times, before, form`` of each text's distinct words and pairs, by key.
+
+    A single word has 0 for the one before it.  The start stands for the end as well.
+    """
+    form = np.concatenate(texts)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    after = np.roll(form, -1)
+    after[np.cumsum(sizes) - 1] = EDGE
+    keys = np.r_[form, form * np.uint64(0x9E3779B97F4A7C15) + after]
+    owner = np.tile(np.repeat(np.arange(len(texts)), sizes), 2)
+    order = np.argsort(keys, kind="stable")  # the texts of a key stay in their order
+    keys, owner = keys[order], owner[order]
+    starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])
+    at = order[starts]
+    single = at < len(form)
+    at = at % len(form)
+    return (
+        keys[starts], owner[starts], np.diff(np.r_[starts, len(keys)]),
+        np.where(single, np.uint64(0), form[at]), np.where(single, form[at], after[at]),
     )
 
 
-class Reader:
-    """Turns texts into numbers of word forms; 0 stands for the start and the end."""
-
-    def __init__(self, forms: list[str]) -> None:
-        self.numbers = {form: i for i, form in enumerate([*forms, REPEATED], 1)}
-        self.size = len(self.numbers) + 2
-        self.known: dict[str, int] = {}
-
-    def _number(self, word: str) -> int:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        number = self.numbers.get(word) or self.numbers.get(shape(word)) or self.size - 1
-        self.known[word] = number
-        return number
-
-    def read(self, text: str | None) -> np.ndarray:
-        found = (text or "").split()
-        get, repeated = self.known.get, self.numbers[REPEATED]
-        numbers = [get(w) or self._number(w) for w in found]
-        for i in range(1, len(found)):
-            if found[i] == found[i - 1]:
-                numbers[i] = repeated
-        return np.array([0, *numbers, 0])
-
-
-def _count_pairs(reader: Reader) -> Callable[[Batches], Batches]:
-    def run(batches: Batches) -> Batches:
-        total: Counter[int] = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                numbers = reader.read(text)
-                # Once a document: a few odd ones among the trusted must not teach their repetitions.
-                total.update(np.unique(numbers[:-1] * reader.size + numbers[1:]).tolist())
-        cells = np.array(list(total), np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cells // reader.size), pa.array(cells % reader.size), pa.array(list(total.values()), pa.int64())],
-            ["before", "form", "n"],
-        )
-
-    return run
-
-
-def _discounts(counts: DataFrame) -> list[float]:
-    """Discounts for counts of 1, 2, and 3 or more, from how many counts are 1, 2, 3 and 4."""
+def _longs(values: np.ndarray) -> pa.Array:
+    return pa.array(values.astype(np.int64))
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with a bounded number of texts and, but for a single long text, of characters."""
+    start = size = 0
+    for i, text in enumerate(batch.column("text")):
+        length = len(text.as_py() or "")
+        if i > start and (i - start == GATHERED_TEXTS or size + length > GATHERED_CHARACTERS):
+            yield batch.slice(start, i - start)
+            start, size = i, 0
+        size += length
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
+def _count(batches: Batches) -> Batches:
+    """In how many texts each n-gram occurs; a few odd ones must not teach their runs of a word."""
+    for batch in batches:
+        for part in _slices(batch):
+            keys, _, _, before, form = _ngrams([forms(t) for t in part.column("text").to_pylist()])
+            learned = (before != RUN) & (form != RUN)
+            keys, before, form = keys[learned], before[learned], form[learned]
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            columns = keys[starts], before[starts], form[starts], np.diff(np.r_[starts, len(keys)])
+            yield pa.RecordBatch.from_arrays(list(map(_longs, columns)), ["key", "before", "form", "n"])
+
+
+def _gather(batches: Batches) -> Batches:
+    """Rows ``key, times, fitted, base, at`` for each n-gram, and one with ``mark, tokens`` for each text.
+
+    ``base`` and the elements of ``at`` add up to the numbers of the texts that hold the n-gram
+    so many times.
+    """
+    base = TaskContext.get().partitionId() << 40
+    names = ["key", "times", "fitted", "base", "at", "mark", "tokens"]
+    for batch in batches:
+        for fitted in (False, True):
+            for part in _slices(batch.filter(pa.compute.equal(batch.column("fitted"), fitted))):
+                texts = [forms(t) for t in part.column("text").to_pylist()]
+                keys, owner, times, _, _ = _ngrams(texts)
+                order = np.lexsort((times, keys)) if times.max() > 1 else np.arange(len(keys))
+                keys, owner, times = keys[order], owner[order], times[order]
+                starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (times[1:] != times[:-1])])
+                at = pa.ListArray.from_arrays(
+                    pa.array(np.r_[starts, len(keys)].astype(np.int32)), pa.array(owner.astype(np.int16))
+                )
+                n, every = len(starts), part.num_rows
+                yield pa.RecordBatch.from_arrays([
+                    _longs(keys[starts]), _longs(times[starts]), pa.array(np.full(n, fitted)),
+                    _longs(np.full(n, base)), at, pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
+                ], names)
+                alone = pa.ListArray.from_arrays(
+                    pa.array(np.arange(every + 1, dtype=np.int32)), pa.array(np.arange(every, dtype=np.int16))
+                )
+                yield pa.RecordBatch.from_arrays([
+                    part.column("mark"), _longs(np.zeros(every)), part.column("fitted"),
+                    _longs(np.full(every, base)), alone, part.column("mark"), pa.array(map(len, texts), pa.int64()),
+                ], names)
+                base += every
+
+
+def _discount(counts: DataFrame) -> tuple[Column, Column]:
+    """What is taken from a count ``n``, and from one less, by how many counts are 1, 2, 3 and 4."""
     n1, n2, n3, n4 = (max(x, 1) for x in counts.agg(*[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)]).first())
     y = n1 / (n1 + 2 * n2)
-    return [min(max(d, 0.1), k - 0.05) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+    d1, d2, d3 = (min(max(d, 0.1), k - 0.05) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3)))
+    return tuple(F.when(n == 1, d1).when(n == 2, d2).otherwise(d3) for n in (F.col("n"), F.col("n") - 1))
 
 
-def fit(trusted: DataFrame) -> tuple[Reader, np.ndarray]:
-    """The reader, and the log10 probability of each form (column) after each form (row).
+def fit(trusted: DataFrame) -> tuple[DataFrame, float]:
+    """``key, weight, own`` for each n-gram of ``trusted``, and the log10 probability of an unseen word.
 
-    Counts are summed and joined in Spark: pairs with the totals of their history and with
-    the number of histories of their form.  The tables hold ``FORMS`` squared cells at most.
+    A text's log10 probability is that of so many unseen words and the weights of all its
+    n-grams: a word weighs what its own probability and the share it leaves to unseen pairs
+    change, a pair what it adds to its words.  ``own`` is for the texts of ``trusted``
+    themselves: n-grams that no other text holds are unseen there.
+    """
+    counts = trusted.select("text").mapInArrow(_count, "key long, before long, form long, n long").groupBy(
+        "key", "before", "form").agg(F.sum("n").alias("n")).checkpoint()
+    pairs = counts.filter("before != 0")
+    taken, taken_own = _discount(pairs)
+    histories = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("left"))
+    # The lower order counts after how many words a word occurs, with the same discounting.
+    continued = pairs.groupBy("form").agg(F.count("*").alias("n"))
+    cut, _ = _discount(continued)
+    total, freed, size = continued.agg(F.sum("n"), F.sum(cut), F.count("*")).first()
+    spread = freed / total / (size + 1) if total else 1.0  # one share for all unseen words
+    single = continued.select("form", ((F.col("n") - cut) / (total or 1) + spread).alias("single"))
+
+    unseen = float(np.log10(spread))
+    known = counts.filter("before = 0").join(single, "form", "left").join(
+        histories.withColumnRenamed("before", "form"), "form", "left")
+    weight = F.log10(F.coalesce("single", F.lit(spread))) + F.log10(F.coalesce("left", F.lit(1.0))) - unseen
+    words = known.select("key", weight.alias("weight"), F.when(F.col("n") > 1, weight).otherwise(0.0).alias("own"))
+    lower = F.col("left") * F.col("single")
+    seen, seen_own = (F.log10(1 + n / F.col("total") / lower) for n in (F.col("n") - taken, F.col("n") - 1 - taken_own))
+    both = pairs.join(histories, "before").join(single, "form").select(
+        "key", seen.alias("weight"), F.when(F.col("n") > 1, seen_own).otherwise(0.0).alias("own"))
+    return words.unionByName(both), unseen
+
+
+def perplexity(docs: DataFrame, weights: DataFrame, unseen: float) -> DataFrame:
+    """``docs`` without ``text``, with ``n_tokens`` and ``cost``, the summed negative log10.
+
+    ``fitted`` tells the texts that ``weights`` come from.
     """
-    forms = trusted.mapInArrow(_count_forms, "form string, n long").groupBy("form").agg(F.sum("n").alias("n"))
-    top = forms.orderBy(F.desc("n"), "form").limit(FORMS).toPandas()
-    reader = Reader(top["form"].tolist())
-    counts = trusted.mapInArrow(_count_pairs(reader), "before long, form long, n long").groupBy(
-        "before", "form").agg(F.sum("n").alias("n")).checkpoint()
-    d1, d2, d3 = _discounts(counts)
-    discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-    histories = counts.groupBy("before").agg(F.sum("n").alias("total"), F.sum(discount).alias("freed"))
-    joined = counts.join(histories, "before").select(
-        "before", "form", ((F.col("n") - discount) / F.col("total")).alias("p")
-    ).toPandas()
-    freed = histories.select("before", (F.col("freed") / F.col("total")).alias("left")).toPandas()
-    # The lower order counts in how many histories a form occurs, with the same discounting.
-    continued = counts.groupBy("form").agg(F.count("*").alias("n"))
-    e1, e2, e3 = _discounts(continued)
-    n = np.zeros(reader.size)
-    found = continued.toPandas()
-    n[found["form"]] = found["n"]
-    cut = np.select([n == 0, n == 1, n == 2], [0.0, e1, e2], e3)
-    single = (n - cut + cut.sum() / reader.size) / n.sum() if n.sum() else np.full(reader.size, 1 / reader.size)
-    left = np.ones(reader.size)
-    left[freed["before"]] = freed["left"]
-    table = left[:, None] * single
-    table[joined["before"], joined["form"]] += joined["p"]
-    return reader, np.log10(table).astype(np.float32)
-
-
-def perplexity(docs: DataFrame, reader: Reader, table: np.ndarray) -> DataFrame:
-    """``docs`` without ``text``, with ``n_tokens`` and ``cost``, the summed negative log10."""
-
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            sums = []
-            for text in batch.column("text").to_pylist():
-                numbers = reader.read(text)
-                sums.append((len(numbers) - 1, -float(table[numbers[:-1], numbers[1:]].sum(dtype=float))))
-            n, cost = zip(*sums) if sums else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in others), pa.array(n, pa.int64()), pa.array(cost, pa.float64())],
-                [*others, "n_tokens", "cost"],
-            )
-
-    others = [c for c in docs.columns if c != "text"]
-    kinds = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in others]
-    return docs.mapInArrow(run, ", ".join([*kinds, "n_tokens long", "cost double"]))
+    docs = docs.withColumn("mark", F.xxhash64("text", "fitted"))
+    found = docs.select("text", "fitted", "mark").mapInArrow(
+        _gather, "key long, times long, fitted boolean, base long, at array<short>, mark long, tokens long"
+    ).join(weights, "key", "left").filter("weight is not null or mark is not null")
+    weight = F.when(F.col("mark").isNotNull(), 0.0).when(F.col("fitted"), F.col("own")).otherwise(F.col("weight"))
+    sums = found.select(
+        "base", F.explode("at").alias("at"), (F.col("times") * weight).alias("gain"), "mark", "tokens"
+    ).groupBy((F.col("base") + F.col("at")).alias("number")).agg(
+        F.sum("gain").alias("gain"), F.max("mark").alias("mark"), F.max("tokens").alias("n_tokens")
+    )
+    texts = sums.groupBy("mark").agg(F.max("n_tokens").alias("n_tokens"), F.max("gain").alias("gain"))
+    return docs.drop("text").join(texts, "mark").withColumn(
+        "cost", -(F.col("n_tokens") * F.lit(unseen) + F.col("gain"))
+    ).drop("mark", "gain")
 
 
 def classify(docs: DataFrame, labels: DataFrame, sample: int = TRUSTED_SAMPLE) -> DataFrame:
     """``doc_id, lang, n_tokens, perplexity, lowest, highest, kept`` for each row of ``docs``.
 
     ``docs`` has ``doc_id, text, lang``; ``labels`` has ``doc_id`` and ``quality``, 1 for trusted
-    documents, of which ``sample`` fit the model.  Limits come from all trusted documents of a
+    documents, of which ``sample`` fit the model; each of these is read without what it alone has
+    taught.  Limits come from all trusted documents of a
     language, a null language included; a language without any takes the limits of all.
     Without trusted documents everything is kept.  Null texts count as empty.
     """
@@ -167,9 +204,11 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = TRUSTED_SAMPLE) -
     docs = docs.select("doc_id", "text", "lang")
     good = labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
     chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    trusted = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")  # ``sample`` ids
-    reader, table = fit(trusted)
-    rows = perplexity(docs, reader, table).checkpoint()
+    in_sample = chosen.select(F.col("doc_id").alias("_id"), F.lit(True).alias("fitted"))
+    docs = docs.join(F.broadcast(in_sample), F.col("doc_id") == F.col("_id"), "left").select(
+        "doc_id", "text", "lang", F.coalesce("fitted", F.lit(False)).alias("fitted")
+    )
+    rows = perplexity(docs, *fit(docs.filter("fitted"))).checkpoint()
     trusted = rows.join(good, "doc_id", "left_semi")
     usual = trusted.groupBy("lang").agg((F.sum("cost") / F.sum("n_tokens")).alias("usual"))
     overall = trusted.agg((F.sum("cost") / F.sum("n_tokens"))).first()[0] or 0.0

@@ -89,3 +89,17 @@ def test_quality_keeps_prose_and_rejects_junk(spark):
     assert sum(kept[i] for i in range(300)) >= 297
     assert quality.classify(docs.limit(0), labels).count() == 0
     assert all(r["kept"] for r in quality.classify(docs, labels.limit(0)).collect())
+
+
+def test_quality_rejects_texts_whose_rare_words_are_garbled(spark):
+    rng = np.random.default_rng(8)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    # Made-up prose of 4,000 words in 400 topics, none of them frequent; and made-up garbled text.
+    topics = [["".join(rng.choice(letters, 7)) for _ in range(10)] for _ in range(400)]
+    prose = [" ".join(w for t in rng.integers(0, 400, 8) for w in topics[t]) for _ in range(600)]
+    garbled = [" ".join("".join(rng.choice(letters, 7)) for _ in range(80)) for _ in range(20)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(prose + garbled)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(500)], "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in quality.classify(docs, labels, sample=400).collect()}
+    assert sum(kept[i] for i in range(600)) >= 590
+    assert not any(kept[i] for i in range(600, 620))
