@@ -1,7 +1,7 @@
 """Recognising licences by their sentences.
 
 A text is cut into sentences; each is reduced to its words and looked up among the
-known licence sentences.  A licence is found where the identifiers of the known
+known licence sentences, if need be without its lead-in and the name of its organisation.  A licence is found where the identifiers of the known
 sentences, in the order of the text, hold one of its rules: a rule lists identifiers
 that must follow each other, other text in between being allowed.
 """
@@ -70,6 +70,16 @@ SENTENCES = {
         "neither the name of the copyright holder nor the names of its contributors may be used to endorse"
         " or promote products derived from this software without specific prior written permission"
     ),
+    "bsd-author": (
+        "the name of the author may not be used to endorse or promote products derived from this software"
+        " without specific prior written permission"
+    ),
+    "mpl-header": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "gpl-version-2.1": "either version 2 1 of the license or at your option any later version",
+    "gpl-only-2": (
+        "you can redistribute it and or modify it under the terms of the gnu general public license version 2"
+        " as published by the free software foundation"
+    ),
     "isc-grant": (
         "permission to use copy modify and or distribute this software for any purpose with or without fee"
         " is hereby granted provided that the above copyright notice and this permission notice appear in"
@@ -101,24 +111,119 @@ RULES = (
     ("GPL-2.0-or-later", ("gpl-free", "gpl-terms-2", "gpl-version-2")),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-terms-2", "gpl-version-3")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-author")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    ("GPL-2.0-only", ("gpl-free", "gpl-only-2")), ("MPL-2.0", ("mpl-header",)),
     ("BSD-2-Clause", ("spdx-bsd2",)), ("BSD-3-Clause", ("spdx-bsd3",)),
     ("ISC", ("isc-grant",)),
     ("CC-BY-4.0", ("cc-by-4",)), ("CC-BY-SA-4.0", ("cc-by-sa-4",)), ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC-BY-NC-SA-4.0", ("cc-by-nc-sa-4",)), ("CC-BY-ND-4.0", ("cc-by-nd-4",)), ("CC0-1.0", ("cc0-notice",)),
 )
 
+#: Names that follow "licensed under", without an article.
+NAMES = {
+    "MIT": ("mit license", "mit licence", "mit", "expat license"),
+    "Apache-2.0": (
+        "apache license version 2 0", "apache license 2 0", "apache license v2 0", "apache 2 0 license", "apache 2 0",
+    ),
+    "BSD-2-Clause": ("bsd 2 clause license", "2 clause bsd license", "simplified bsd license", "bsd 2 clause"),
+    "BSD-3-Clause": (
+        "bsd 3 clause license", "3 clause bsd license", "new bsd license", "modified bsd license", "bsd 3 clause",
+    ),
+    "ISC": ("isc license", "isc"),
+    "MPL-2.0": (
+        "mozilla public license version 2 0", "mozilla public license v 2 0", "mozilla public license 2 0", "mpl 2 0",
+    ),
+    "CC0-1.0": ("cc0 1 0 universal", "creative commons zero v1 0 universal"),
+    "CC-BY-4.0": ("creative commons attribution 4 0 international license",),
+    "CC-BY-SA-4.0": ("creative commons attribution sharealike 4 0 international license",),
+    "CC-BY-NC-4.0": ("creative commons attribution noncommercial 4 0 international license",),
+    "CC-BY-NC-SA-4.0": ("creative commons attribution noncommercial sharealike 4 0 international license",),
+    "CC-BY-ND-4.0": ("creative commons attribution noderivatives 4 0 international license",),
+}
+
+
+def _gnu_licences() -> tuple[dict[str, str], list[tuple[str, tuple[str, ...]]]]:
+    """Sentences and rules of the notices of the GNU licences, and their ``NAMES``."""
+    sentences, rules = {}, []
+    for short, title, versions in (
+        ("gpl", "general public license", ("2.0", "3.0")),
+        ("lgpl", "lesser general public license", ("2.1", "3.0")),
+        ("agpl", "affero general public license", ("3.0",)),
+    ):
+        terms = (
+            f"you can redistribute it and or modify it under the terms of the gnu {title} as published by the"
+            " free software foundation"
+        )
+        ends = "gpl-terms-2" if short == "gpl" else f"{short}-terms"
+        sentences[ends] = terms
+        for version in versions:
+            number = version.removesuffix(".0")
+            spoken = number.replace(".", " ")
+            whole, later = f"{short}-terms-{number}-whole", f"{short.upper()}-{version}-or-later"
+            sentences[whole] = f"{terms} either version {spoken} of the license or at your option any later version"
+            rules += [(later, ("gpl-free", whole)), (later, ("gpl-free", ends, f"gpl-version-{number}"))]
+            full = version.replace(".", " ")
+            names = [f"{name} {v}" for name in (f"gnu {title}", short, f"gnu {short}") for v in (
+                f"version {spoken}", f"version {full}", f"v{spoken}", f"v{full}", spoken, full)]
+            names += [f"{short}v{spoken}", f"{short}v{full}", f"gnu {short}v{spoken}"]
+            NAMES[f"{short.upper()}-{version}-only"] = tuple(dict.fromkeys(names))
+            NAMES[later] = tuple(dict.fromkeys(f"{n} {end}" for n in names for end in ("or later", "or any later version")))
+    return sentences, rules
+
+
+def _add_notices() -> None:
+    """Complete the sentences and rules by the GNU notices, the names and the SPDX tags."""
+    global RULES
+    sentences, rules = _gnu_licences()
+    for licence, names in NAMES.items():
+        tag = " ".join(_WORDS.findall(licence.lower()))
+        for i, name in enumerate(names):
+            sentences[f"notice-{licence}-{i}"] = f"licensed under {name}"
+            rules.append((licence, (f"notice-{licence}-{i}",)))
+        sentences[f"tag-{licence}"] = f"spdx license identifier {tag}"
+        rules.append((licence, (f"tag-{licence}",)))
+    known = set(SENTENCES.values())
+    SENTENCES.update({name: words for name, words in sentences.items() if words not in known})
+    RULES += tuple(rule for rule in rules if rule not in RULES and all(name in SENTENCES for name in rule[1]))
+
+
+_WORDS = re.compile(r"[a-z0-9]+")
+_add_notices()
 _IDS = {words: name for name, words in SENTENCES.items()}
 _LONGEST = max(map(len, _IDS)) * 2
-#: The colon of an SPDX tag does not end a sentence.
-_ENDS = re.compile(r"(?<!Identifier)[.;:!?]+(?=\s|$)|\n\s*\n")
-_WORDS = re.compile(r"[a-z0-9]+")
+#: Sentences end at stops, at lines without a word, and around a copyright line.  The colon of
+#: an SPDX tag, the stop of "v. 2.0" and that of a company's "Inc. nor" end none.
+_ENDS = re.compile(
+    r"(?<!Identifier)(?<!\bv)[.;:!?]+(?=\s|$)(?!\s+(?:[^\w\s]+\s+)?nor\b)|\n[^\w\n]*(?=\n)"
+    r"|^[^\w\n]*[Cc]opyright\s(?:\([Cc]\)|©|\d{4})[^\n]*$",
+    re.MULTILINE,
+)
+#: Ways to say the same, with what the known sentences say.
+_SAME = (
+    (re.compile(
+        r"(?:(?!no |not |none |nothing |neither |if )(?:\w+ ){1,8}?(?:is|are) (?:also |now |hereby )?)?"
+        r"(?:licensed|released|distributed|published|available|made available) under (?:the terms of )?(?:the |an? )?"
+        r"(.+?)(?: see .*)?"
+    ), r"licensed under \1"),
+    (re.compile(r"(?:\d )?neither the names? of .+? nor the names of (?:its|the|their|any) contributors may (.+)"),
+     r"neither the name of the copyright holder nor the names of its contributors may \1"),
+    (re.compile(r"(?:\w+ ){1,6}is free software"), "this program is free software"),
+)
 
 
 def _lookup(sentence: str) -> str | None:
     if len(sentence) > _LONGEST:  # longer than any known sentence with its line marks
         return None
-    return _IDS.get(" ".join(_WORDS.findall(sentence.lower())))
+    words = " ".join(_WORDS.findall(sentence.lower()))
+    name = _IDS.get(words)
+    if name or not ("under" in words or "neither the name" in words or words.endswith("is free software")):
+        return name
+    for said, known in _SAME:
+        match = said.fullmatch(words)
+        if match:
+            return _IDS.get(match.expand(known))
+    return None
 
 
 def known_sentences(text: str) -> list[str]:
