@@ -75,16 +75,24 @@ def _bands(size: int, similarity: float) -> Iterator[tuple[int, int]]:
         band, low = band + 1, high
 
 
+def _sure_groups(differ: int, similarity: float) -> int:
+    """Groups to add for a band, more where so many parts would often leave some of them empty."""
+    smallest = differ * (1 + similarity) / (2 * (1 - similarity)) * similarity / BAND
+    parts = (differ // 2 + SURE_GROUPS) * PARTS
+    return SURE_GROUPS + (differ // 4 if parts * math.exp(-smallest / parts) >= SURE_GROUPS else 0)
+
+
 def signatures(elements: np.ndarray, similarity: float) -> np.ndarray:
     """Signatures of a set; sets of at least ``similarity`` that are not equal share one."""
     found = []
     for band, differ in _bands(len(elements), similarity):
         if not differ:
             continue  # only equal sets are similar here
-        groups, deal, empty = differ // 2 + SURE_GROUPS, 0, SURE_GROUPS
+        sure = _sure_groups(differ, similarity)
+        groups, deal, empty = differ // 2 + sure, 0, sure
         # Two similar sets can agree in nothing but empty subsets only if both have as many
         # of them as are sure to agree; such sets are dealt out once more.
-        while empty >= SURE_GROUPS:
+        while empty >= sure:
             part = (_mix(elements + np.uint64(deal)) % np.uint64(groups * PARTS)).astype(np.int64)
             order = np.argsort(part)
             part = part[order]

@@ -69,6 +69,14 @@ def test_similar_sets_share_a_signature():
                 assert len(shared)
 
 
+def test_large_sets_get_signatures_at_lower_similarity():
+    rng = np.random.default_rng(3)
+    for size in (482, 1133, 1660, 9000):
+        a = rng.integers(0, 2**63, size).astype(np.uint64)
+        b = np.r_[a[size // 10 :], rng.integers(0, 2**63, size // 10).astype(np.uint64)]
+        assert len(np.intersect1d(near_dups.signatures(np.unique(a), 0.8), near_dups.signatures(np.unique(b), 0.8)))
+
+
 @pytest.mark.parametrize("table_bytes", [1, 500, 1 << 20])
 def test_exact_dedup_with_small_tables(spark, table_bytes):
     texts = ["a b", "a \n b", " a b", None, "", "é", "é", "A b"] * 5
