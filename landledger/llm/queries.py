@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm import exact_dedup, knn, licence_scan, mixing, near_dups, neural_lm, pieces, quality, secret_scan, sharding
+from landledger.llm import (
+    exact_dedup, knn, licence_scan, mixing, near_dups, neural_lm, pieces, quality, secret_scan, sharding, vector_codes,
+)
+from landledger.llm.hot_joins import attach
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +103,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.classify(
         _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
     )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte codes of all vectors, with their errors and those summed over equal labels."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
+        "vec_id", F.col("embedding").alias("vector"), "label"
+    )
+    codes, codebooks = vector_codes.compress(vectors)
+    digits = F.transform("code", lambda c: F.lower(F.lpad(F.hex(c.cast("long")), 2, "0")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("uses"))
+    return attach(codes, labels, "label", "uses").select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
