@@ -60,3 +60,9 @@ def test_odd_turns(spark):
     assert sorted((r["depth"], r["conv_id"], r["n_convs"]) for r in nodes) == [
         (0, 1, 3), (1, 1, 2), (1, 3, 1), (2, 1, 2), (2, 3, 1)]
     assert prefix_trie.prefix_trie(spark.createDataFrame([], TURNS)).count() == 0
+
+
+def test_long_conversations_that_share_most_turns(spark):
+    long = [("user", str(i)) for i in range(60)]
+    conversations = {c: long[: 20 + c] + [("user", f"own {c}")] * (c % 3) for c in range(40)}
+    assert found(spark, conversations) == plain_trie(conversations)
