@@ -2,27 +2,33 @@
 
 An interpolated modified Kneser-Ney bigram model of the words of trusted documents gives each
 document a perplexity.  Every word of theirs is in the model.  A word that repeats the one before
-it counts as a repetition, and from the third time in a row as a word never seen.  The model is a table of n-gram weights, joined to the n-grams
-of the documents.  Documents outside their language's limits, set from quantiles of trusted
-documents, are rejected: noise and runs of one word are hard to predict, formulaic text too easy.
+it counts as a repetition, and from the third time in a row as a word never seen.  The model is a
+table of n-gram weights, cut into shards by key.  Each task joins the n-grams of its documents to
+the shards as soon as they are made, so that only one sum for each document leaves it.  Documents
+outside their language's limits, set from quantiles of trusted documents, are rejected: noise and
+runs of one word are hard to predict, formulaic text too easy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.session import checkpoint_dir
 
 #: Trusted documents that the model is fitted on, chosen by a hash of their id.
 TRUSTED_SAMPLE = 4_000
+#: They end with the one that reaches so many characters; longer ones than a sixteenth of it are not chosen.
+#: This bounds the model: fewer n-grams than characters, and 16 bytes for each.
+TRUSTED_CHARACTERS = 1 << 24
+#: N-grams in one shard of the model.
+SHARD = 1 << 21
 #: Forms that are no words: the start and end of a text, a repetition, and one after another.
 EDGE, REPEATED, RUN = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0], np.uint64)
 #: Average tokens added to each text, so that a short one is not judged by a few words.
@@ -96,38 +102,35 @@ def _count(batches: Batches) -> Batches:
             yield pa.RecordBatch.from_arrays(list(map(_longs, columns)), ["key", "before", "form", "n"])
 
 
-def _gather(batches: Batches) -> Batches:
-    """Rows ``key, times, fitted, base, at`` for each n-gram, and one with ``mark, tokens`` for each text.
-
-    ``base`` and the elements of ``at`` add up to the numbers of the texts that hold the n-gram
-    so many times.
-    """
-    base = TaskContext.get().partitionId() << 40
-    names = ["key", "times", "fitted", "base", "at", "mark", "tokens"]
-    for batch in batches:
-        for fitted in (False, True):
-            for part in _slices(batch.filter(pa.compute.equal(batch.column("fitted"), fitted))):
+def _cost(shards: list[Broadcast], unseen: float) -> Callable[[Batches], Batches]:
+    """``doc_id, lang, n_tokens, cost`` of each text, from the shards of a model in the order of their keys."""
+
+    def gains(keys: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+        """Weights of sorted keys; texts that the model was fitted on take their own."""
+        found = np.zeros(len(keys))
+        for shard in shards:
+            known, weights, own = shard.value
+            low, high = np.searchsorted(keys, known[[0, -1]], "left")
+            high += np.searchsorted(keys[high:], known[-1], "right")
+            at = np.minimum(np.searchsorted(known, keys[low:high]), len(known) - 1)
+            hit = known[at] == keys[low:high]
+            found[low:high] = np.where(hit, np.where(fitted[low:high], own[at], weights[at]), 0)
+        return found
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in _slices(batch):
                 texts = [forms(t) for t in part.column("text").to_pylist()]
                 keys, owner, times, _, _ = _ngrams(texts)
-                order = np.lexsort((times, keys)) if times.max() > 1 else np.arange(len(keys))
-                keys, owner, times = keys[order], owner[order], times[order]
-                starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (times[1:] != times[:-1])])
-                at = pa.ListArray.from_arrays(
-                    pa.array(np.r_[starts, len(keys)].astype(np.int32)), pa.array(owner.astype(np.int16))
+                fitted = part.column("fitted").to_numpy(zero_copy_only=False)[owner]
+                gain = np.bincount(owner, times * gains(keys, fitted), len(texts))
+                tokens = np.fromiter(map(len, texts), np.int64, len(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("lang"), pa.array(tokens), pa.array(-(tokens * unseen + gain))],
+                    ["doc_id", "lang", "n_tokens", "cost"],
                 )
-                n, every = len(starts), part.num_rows
-                yield pa.RecordBatch.from_arrays([
-                    _longs(keys[starts]), _longs(times[starts]), pa.array(np.full(n, fitted)),
-                    _longs(np.full(n, base)), at, pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
-                ], names)
-                alone = pa.ListArray.from_arrays(
-                    pa.array(np.arange(every + 1, dtype=np.int32)), pa.array(np.arange(every, dtype=np.int16))
-                )
-                yield pa.RecordBatch.from_arrays([
-                    part.column("mark"), _longs(np.zeros(every)), part.column("fitted"),
-                    _longs(np.full(every, base)), alone, part.column("mark"), pa.array(map(len, texts), pa.int64()),
-                ], names)
-                base += every
+
+    return run
 
 
 def _discount(counts: DataFrame) -> tuple[Column, Column]:
@@ -170,25 +173,43 @@ def fit(trusted: DataFrame) -> tuple[DataFrame, float]:
     return words.unionByName(both), unseen
 
 
+def _shards(weights: DataFrame) -> list[Broadcast]:
+    """The table of ``fit`` as broadcast shards of bounded size, each a range of unsigned keys."""
+    order = F.shiftrightunsigned("key", 48)  # the keys are even hashes
+    weights = weights.withColumn("shard", order).checkpoint()
+    count = max(1, -(-weights.count() // SHARD))
+    shards = []
+    for i in range(count):
+        part = weights.filter((F.col("shard") * count / (1 << 16)).cast("int") == i).select("key", "weight", "own").toArrow()
+        if part.num_rows:
+            keys = part.column("key").to_numpy().astype(np.uint64)
+            by_key = np.argsort(keys)
+            columns = (part.column(c).to_numpy().astype(np.float32)[by_key] for c in ("weight", "own"))
+            shards.append(weights.sparkSession.sparkContext.broadcast((keys[by_key], *columns)))
+    return shards
+
+
 def perplexity(docs: DataFrame, weights: DataFrame, unseen: float) -> DataFrame:
-    """``docs`` without ``text``, with ``n_tokens`` and ``cost``, the summed negative log10.
+    """``doc_id, lang, n_tokens, cost`` for each row of ``docs``; the cost is the summed negative log10.
 
     ``fitted`` tells the texts that ``weights`` come from.
     """
-    docs = docs.withColumn("mark", F.xxhash64("text", "fitted"))
-    found = docs.select("text", "fitted", "mark").mapInArrow(
-        _gather, "key long, times long, fitted boolean, base long, at array<short>, mark long, tokens long"
-    ).join(weights, "key", "left").filter("weight is not null or mark is not null")
-    weight = F.when(F.col("mark").isNotNull(), 0.0).when(F.col("fitted"), F.col("own")).otherwise(F.col("weight"))
-    sums = found.select(
-        "base", F.explode("at").alias("at"), (F.col("times") * weight).alias("gain"), "mark", "tokens"
-    ).groupBy((F.col("base") + F.col("at")).alias("number")).agg(
-        F.sum("gain").alias("gain"), F.max("mark").alias("mark"), F.max("tokens").alias("n_tokens")
+    kinds = {name: docs.schema[name].dataType.simpleString() for name in ("doc_id", "lang")}
+    return docs.select("doc_id", "text", "lang", "fitted").mapInArrow(
+        _cost(_shards(weights), unseen),
+        f"doc_id {kinds['doc_id']}, lang {kinds['lang']}, n_tokens long, cost double",
     )
-    texts = sums.groupBy("mark").agg(F.max("n_tokens").alias("n_tokens"), F.max("gain").alias("gain"))
-    return docs.drop("text").join(texts, "mark").withColumn(
-        "cost", -(F.col("n_tokens") * F.lit(unseen) + F.col("gain"))
-    ).drop("mark", "gain")
+
+
+def trusted_sample(docs: DataFrame, good: DataFrame, sample: int) -> DataFrame:
+    """``_id`` of the trusted documents that fit the model, by a hash of their id within both bounds."""
+    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(F.col("doc_id").alias("_id"))
+    sizes = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).groupBy("_id").agg(
+        F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("size")).filter(F.col("size") <= TRUSTED_CHARACTERS // 16)
+    before = Window.orderBy(F.xxhash64("_id"), "_id").rowsBetween(Window.unboundedPreceding, -1)
+    # At most ``sample`` rows are left for this window.
+    return sizes.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))).filter(
+        F.col("before") < TRUSTED_CHARACTERS).select("_id")
 
 
 def classify(docs: DataFrame, labels: DataFrame, sample: int = TRUSTED_SAMPLE) -> DataFrame:
@@ -203,8 +224,7 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = TRUSTED_SAMPLE) -
     checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", "lang")
     good = labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    in_sample = chosen.select(F.col("doc_id").alias("_id"), F.lit(True).alias("fitted"))
+    in_sample = trusted_sample(docs, good, sample).withColumn("fitted", F.lit(True)).checkpoint()
     docs = docs.join(F.broadcast(in_sample), F.col("doc_id") == F.col("_id"), "left").select(
         "doc_id", "text", "lang", F.coalesce("fitted", F.lit(False)).alias("fitted")
     )
