@@ -36,7 +36,7 @@ STEADY = 20
 #: A language's limits lie this many times as far from its median as its 5 % and 95 % quantiles.
 MARGIN = 3.0
 #: Texts whose n-grams are gathered together: at most so many, and so many characters.
-GATHERED_TEXTS, GATHERED_CHARACTERS = 1 << 14, 1 << 24
+GATHERED_TEXTS, GATHERED_CHARACTERS = 1 << 14, 1 << 21
 Batches = Iterator[pa.RecordBatch]
 
 
