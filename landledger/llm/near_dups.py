@@ -33,7 +33,8 @@ BAND = 1.25
 #: Groups of parts that are sure to agree up to one part, so that not all of these are empty.
 SURE_GROUPS = 2
 PARTS = 2
-#: Elements of the sets in one block of a cluster, and columns of an incidence matrix.
+#: Sets in one block of a cluster and elements of them, on average, and columns of an incidence matrix.
+BLOCK_SETS = 1 << 11
 BLOCK_ELEMENTS = 1 << 16
 COLUMNS = 1 << 10
 
@@ -228,7 +229,7 @@ def _links_within(sets: DataFrame, similarity: float) -> DataFrame:
     can match meet in a task of their own.
     """
     shares = sets.groupBy("component").agg(
-        F.ceil(F.sum(F.size("elements")) / F.lit(BLOCK_ELEMENTS)).alias("shares")
+        F.ceil(F.greatest(F.sum(F.size("elements")) / BLOCK_ELEMENTS, F.count("*") / BLOCK_SETS)).alias("shares")
     )
     band = F.floor(F.log(F.size("elements")) / F.lit(-math.log(similarity) + 1e-9))
     share = F.pmod(F.xxhash64("node"), F.col("shares"))

@@ -46,6 +46,19 @@ def test_near_duplicates_match_all_pairs(spark, words, similarity):
     assert [found[i]["n_shingles"] for i in range(len(texts))] == list(map(len, sets))
 
 
+def test_links_within_a_cluster_of_many_small_sets(spark, monkeypatch):
+    monkeypatch.setattr(near_dups, "BLOCK_SETS", 5)
+    sets = [(i, 7, list(range(i // 10, i // 10 + 9 + i % 2))) for i in range(80)]
+    links = near_dups._links_within(
+        spark.createDataFrame(sets, "node long, component long, elements array<long>"), 0.8).collect()
+    group = list(range(80))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    # Neighbouring windows share 8 of 10 elements, so all of them are one chain.
+    assert set(group) == {0}
+
+
 def test_corpus_keeps_one_of_two_texts_that_differ_in_two_words(spark):
     words = WORDS[:100]  # 86 of 106 shingles are shared
     changed = [{30: "other", 60: "another"}.get(i, w) for i, w in enumerate(words)]
