@@ -9,6 +9,8 @@ serve both sources.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,19 +54,19 @@ MERGED_COLUMNS = [
 ]
 
 
-def field_latest_plots(field_plots: DataFrame) -> DataFrame:
+def field_latest_plots(field_plots: DataFrame, columns: Sequence[str] = FIELD_COLUMNS) -> DataFrame:
     """Each plot's most recent visit (latest ``recorded_at``, then higher record id).
 
     An arg-max aggregation: partial results are combined map-side, so a plot
     visited many times never gathers all its visits in one place.
     """
     latest = F.max_by(
-        F.struct(*[c for c in FIELD_COLUMNS if c != "plot_code"]),
+        F.struct(*[c for c in columns if c != "plot_code"]),
         F.struct("recorded_at", "record_id"),
     )
     return (
         field_plots.groupBy("plot_code").agg(latest.alias("_r")).select("plot_code", "_r.*")
-    ).select(*FIELD_COLUMNS)
+    ).select(*columns)
 
 
 def residual(total: F.Column, eligible: F.Column) -> F.Column:
@@ -72,9 +74,13 @@ def residual(total: F.Column, eligible: F.Column) -> F.Column:
     return round_half_even(total - eligible, 4)
 
 
-def harmonise_source(latest: DataFrame, parishes: DataFrame, cover_classes: DataFrame) -> DataFrame:
+def harmonise_source(
+    latest: DataFrame, parishes: DataFrame, cover_classes: DataFrame, area: str = "area_m2", per_hectare: float = 10000.0
+) -> DataFrame:
     """Latest field plots in the parcel-rollup schema, with exact decimal areas.
 
+    ``area`` names the column of plot areas, of which ``per_hectare`` units make a hectare.
+
     Parish names are matched to the parish list after trimming and
     upper-casing both sides; tax numbers keep their nine digits.
     """
@@ -86,7 +92,7 @@ def harmonise_source(latest: DataFrame, parishes: DataFrame, cover_classes: Data
     j = p.join(lookup, "_pk", "left").join(
         names, F.col("crop") == F.col("_eligible_class"), "left"
     )
-    total = F.col("area_m2") / F.lit(10000.0)
+    total = F.col(area) / F.lit(float(per_hectare))
     elig = F.col("_eligible_class").isNotNull()
     e = F.when(elig, total).otherwise(F.lit(0.0))
     return j.select(
@@ -135,26 +141,28 @@ def merge_sources(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     return prim.select(*cols).unionByName(extra.select(*cols))
 
 
+INTEGRATED_COLUMNS = [
+    "holding_id",
+    "source",
+    "holding_name",
+    "eligible_ha",
+    "total_ha",
+    "non_eligible_ha",
+    "eligible_pct",
+    "n_parcels",
+    "n_eligible_parcels",
+    "n_subparcels",
+    "n_eligible_subparcels",
+    "seat_parish",
+    "seat_parcel_id",
+    "lat",
+    "lon",
+]
+
+
 def integrated_holdings(merged: DataFrame) -> DataFrame:
     """Holding rules applied to the merged universe, with each holding's source."""
-    h = holdings_from_rollup(merged, carry=["source"])
-    return h.select(
-        "holding_id",
-        "source",
-        "holding_name",
-        "eligible_ha",
-        "total_ha",
-        "non_eligible_ha",
-        "eligible_pct",
-        "n_parcels",
-        "n_eligible_parcels",
-        "n_subparcels",
-        "n_eligible_subparcels",
-        "seat_parish",
-        "seat_parcel_id",
-        "lat",
-        "lon",
-    )
+    return holdings_from_rollup(merged, carry=["source"]).select(*INTEGRATED_COLUMNS)
 
 
 def source_contribution(integrated: DataFrame) -> DataFrame:
@@ -264,3 +272,45 @@ def holding_identity_clusters(field_plots: DataFrame) -> DataFrame:
     )
     farms = comp.filter(is_farm).select(name.alias("farm_code"), "component")
     return farms.join(per, "component").select("farm_code", "cluster_id", "n_farms", "n_tax_numbers")
+
+
+def double_counted_land(plots: DataFrame, land: DataFrame) -> DataFrame:
+    """Per holding: its plots, those with an outline, and how much of these registered parcels cover.
+
+    ``plots`` has ``holding_id`` and ``id``, the outline of the plot or null; ``land`` has
+    ``id, outline_m2, covered_m2`` for outlines that are not empty.
+    """
+    sums = plots.join(land, "id", "left").groupBy("holding_id").agg(
+        F.count(F.lit(1)).alias("n_plots"),
+        F.count("outline_m2").alias("n_outlined"),
+        *[(F.coalesce(F.sum(c), F.lit(0.0)) / 10000.0).alias(name)
+          for c, name in (("outline_m2", "outline_ha"), ("covered_m2", "covered_ha"))],
+    )
+    share = F.least(F.lit(100.0), F.col("covered_ha") * 100.0 / F.col("outline_ha"))
+    return sums.withColumn("covered_pct", F.when(F.col("outline_ha") != 0, share))
+
+
+def farm_holding_crosswalk(visits: DataFrame, by_land: DataFrame, registered: DataFrame) -> DataFrame:
+    """``farm_code, holding_id, method, shared_ha, registered`` for each farm of ``visits``.
+
+    A farm is the holding named on most of its ``visits`` (``farm_code, holding_id``); without
+    any, the one whose parcels share most land with it (``by_land``: ``farm_code, holding_id,
+    overlap_ha``).  Ties go to the smaller number.  ``registered`` lists the holdings of the
+    parcel registry.
+    """
+    named = visits.filter("holding_id is not null").groupBy("farm_code", "holding_id").count().groupBy(
+        "farm_code").agg(F.min(F.struct(-F.col("count"), "holding_id"))["holding_id"].alias("_named"))
+    land = by_land.filter("holding_id is not null").groupBy("farm_code", "holding_id").agg(
+        F.sum(exact("overlap_ha")).alias("ha")).groupBy("farm_code").agg(
+        F.min(F.struct((-F.col("ha")).alias("less"), "holding_id", "ha")).alias("_land"))
+    found = visits.select("farm_code").distinct().join(named, "farm_code", "left").join(land, "farm_code", "left")
+    is_named = F.col("_named").isNotNull()
+    chosen = found.select(
+        "farm_code",
+        F.coalesce("_named", "_land.holding_id").alias("holding_id"),
+        F.when(is_named, "tax").when(F.col("_land").isNotNull(), "land").otherwise("none").alias("method"),
+        F.when(~is_named, F.col("_land.ha").cast("double")).alias("shared_ha"),
+    )
+    known = registered.filter("holding_id is not null").distinct().withColumn("registered", F.lit(True))
+    return chosen.join(known, "holding_id", "left").select(
+        "farm_code", "holding_id", "method", "shared_ha", F.coalesce("registered", F.lit(False)).alias("registered"))

@@ -12,6 +12,7 @@ from landledger.sources.tables import (
     PARCEL_CHANGES,
     PARCELS,
     PARISHES,
+    PLOT_OUTLINES,
     SUBPARCELS,
     read_table,
     table_path,
@@ -56,6 +57,10 @@ def field_plots(spark, data_dir):
     return load(spark, data_dir, FIELD_PLOTS)
 
 
+def plot_outlines(spark, data_dir):
+    return load(spark, data_dir, PLOT_OUTLINES)
+
+
 def geometry_parcels(spark, data_dir):
     """The parcel table, dealt to ``spark.landledger.scanPartitions`` tasks when that is set.
 

@@ -9,9 +9,10 @@ them from the scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -121,6 +122,11 @@ FIELD_PLOTS = TableSpec(
     ),
 )
 
+PLOT_OUTLINES = TableSpec(
+    "plot_outlines",
+    (("outline_id", LongType()), ("plot_code", StringType()), ("geom", GEOMETRY)),
+)
+
 
 def require_columns(df: DataFrame, required, what: str = "input") -> None:
     """Raise ``ValueError`` naming every required column missing from ``df``."""
@@ -130,10 +136,19 @@ def require_columns(df: DataFrame, required, what: str = "input") -> None:
         raise ValueError(f"{what}: missing required column(s): {', '.join(missing)}")
 
 
-def conform_to_spec(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Check the spec's columns are present, then select them with declared types."""
-    require_columns(df, spec.names, spec.name)
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
+def conform_to_spec(df: DataFrame, spec: TableSpec, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Check the spec's columns are present, then select them with declared types.
+
+    ``columns`` gives the stored name of each column that is stored under another one.
+    """
+    stored = {c: (columns or {}).get(c, c) for c in spec.names}
+    require_columns(df, stored.values(), spec.name)
+    return df.select(*[quoted(stored[c]).cast(t).alias(c) for c, t in spec.columns])
+
+
+def quoted(name: str) -> Column:
+    """The column called exactly ``name``, dots and other signs included."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -147,8 +162,9 @@ def read_table(
     spec: TableSpec,
     fmt: str = "parquet",
     options: dict | None = None,
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read ``path`` in ``fmt`` and enforce ``spec``.
+    """Read ``path`` in ``fmt`` and enforce ``spec``, whose columns may be stored under other names.
 
     Parquet and ORC carry their schema; for JSON and CSV the declared schema is
     handed to the reader, so no inference pass runs over the data.
@@ -158,11 +174,11 @@ def read_table(
     if fmt in ("json", "csv"):
         if fmt == "csv" and any(isinstance(t, ArrayType) for _, t in spec.columns):
             raise ValueError(f"{spec.name}: CSV cannot carry nested geometry")
-        reader = reader.schema(_reader_schema(spark, path, spec, fmt, options))
-    return conform_to_spec(reader.format(fmt).load(path), spec)
+        reader = reader.schema(_reader_schema(spark, path, spec, fmt, options, columns or {}))
+    return conform_to_spec(reader.format(fmt).load(path), spec, columns)
 
 
-def _reader_schema(spark, path, spec, fmt, options):
+def _reader_schema(spark, path, spec, fmt, options, columns):
     """Declared types for the columns that the files themselves name.
 
     A CSV header is read without its rows.  JSON leaves null fields out, so a
@@ -173,19 +189,21 @@ def _reader_schema(spark, path, spec, fmt, options):
     else:
         keys = F.explode(F.json_object_keys("value"))
         names = sorted(r[0] for r in spark.read.text(path).select(keys).distinct().collect())
-    declared = dict(spec.columns)
+    declared = {columns.get(c, c): t for c, t in spec.columns}
     return StructType([StructField(n, declared.get(n, StringType()), True) for n in names])
 
 
 def scan_parcels(
-    spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None
+    spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None,
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The parcel layer exactly as stored, with its declared schema enforced."""
-    return read_table(spark, path, PARCELS, fmt, options)
+    return read_table(spark, path, PARCELS, fmt, options, columns)
 
 
 def scan_subparcels(
-    spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None
+    spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None,
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The sub-parcel attribute table; any geometry column is dropped."""
-    return read_table(spark, path, SUBPARCELS, fmt, options)
+    return read_table(spark, path, SUBPARCELS, fmt, options, columns)
