@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landledger.operators import field as FR
+from landledger.operators.survey import survey_sample as draw
 from landledger.plans import inputs as I
 from landledger.sources import sinks
 
@@ -63,6 +64,11 @@ def survey_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     return FR.survey_strata(FR.seated_holdings(_merged_exact(spark, data_dir)))
 
 
+def survey_sample(spark: SparkSession, data_dir: str, seed: str = "2026", one_in: int = 10) -> DataFrame:
+    """The annual survey: a repeatable sample of each stratum, with weights and points to visit."""
+    return draw(FR.seated_holdings(_merged_exact(spark, data_dir)), seed, one_in)
+
+
 def field_farm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field farm: plots, area, tax numbers and last visit."""
     return FR.field_farm_summary(field_latest_plots(spark, data_dir))
