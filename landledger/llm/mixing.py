@@ -2,11 +2,15 @@
 
 Every source gets a target number of words.  A document of a source whose target
 is 1.4 times its size should be taken 1.4 times; pivotal rounding settles these
-fractions so that each source meets its target to within one document.  Open
+fractions so that each source meets its target to within one small document.  Open
 fractions are paired and words move from one to the other, in a random direction
-that keeps both expectations, until one of the two is a whole number.  Blocks of
-documents are settled in parallel and leave at most one open document each;
-these meet in the next level of the reduction tree.
+that keeps both expectations, until one of the two is a whole number.
+
+A large document would outlast every small partner and be rounded alone.  So the large
+documents of a source, a thousand at most, are settled first, each against all smaller ones
+together, which stay open and share what moves.  Then blocks of small documents are settled
+in parallel and leave at most one open document each; these meet in the next level of the
+reduction tree.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 
 from landledger.session import checkpoint_dir
 
+#: A document is large from one part in so many of its source's words on.
+LARGE_SHARE = 1_000
 BLOCK_ROWS = 1_000
 FAN_IN = 1_000
 WORD = r"[^\x20\x09-\x0D]+"
@@ -115,9 +121,37 @@ def settle(size: np.ndarray, part: np.ndarray, draw: np.ndarray, last: bool) ->
     return np.array(part)
 
 
+def settle_large(size: np.ndarray, part: float, others: int, draw: np.ndarray) -> tuple[np.ndarray, float]:
+    """Round the fraction ``part`` of documents in descending ``size`` to 0 or 1.
+
+    Each is paired with all that follow and ``others`` words of further documents, which have
+    one fraction in common; its new value is returned as well.  Both expectations are kept
+    where those that follow can make up for either outcome.  Where they can for one alone, this
+    is taken, so that the target is met; where for none, the nearer whole number is.
+    """
+    chosen, rest = np.zeros(len(size)), float(size.sum() + others)
+    for i, (a, u) in enumerate(zip(size.astype(float), draw)):
+        rest -= a
+        up, down = min((1 - part) * a, part * rest), min(part * a, (1 - part) * rest)
+        can_take, can_leave = up == (1 - part) * a, down == part * a
+        if can_take if can_take != can_leave else u * (up + down) < down:
+            chosen[i], moved = part + up / a, -up
+        else:
+            chosen[i], moved = part - down / a, down
+        part = min(1.0, max(0.0, part + moved / rest)) if rest > 0 else part
+    return np.floor(chosen + 0.5), part
+
+
+def _large_rounder(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values(["size", "draw"], ascending=False)
+    size = rows["size"].to_numpy()
+    rows["part"], rows["left"] = settle_large(
+        size, rows["part"].iloc[0], int(rows["source_size"].iloc[0] - size.sum()), rows["draw"].to_numpy() / 2.0**64 + 0.5)
+    return rows
+
+
 def _block_rounder(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        # Large documents first: what stays open then tends to be a small one.
         rows = rows.sort_values(["size", "draw"], ascending=False)
         rows["part"] = settle(
             rows["size"].to_numpy(), rows["part"].to_numpy(),
@@ -139,7 +173,7 @@ def mix(
     """How many words of each document the mix takes.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (words; null counts as 0).
-    Returns ``doc_id, size, source_size, target, copies, taken``: ``copies`` is the
+    Returns ``doc_id, size, source_size, target, taken, copies``: ``copies`` is the
     floor or the ceiling of target / source size, and ``taken`` is copies * size.
     Decisions depend only on ids, sizes and ``seed``, so reruns agree.  A null
     source is a source; empty documents are taken 0 times; repeated rows are
@@ -159,12 +193,22 @@ def mix(
             F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), blocks).alias("block"),
         )
     )
+    # All documents of a source have the same fraction until its large ones are settled.
+    is_large = (F.col("size") * LARGE_SHARE > F.col("source_size")) & (F.col("part") > 0)
+    large = open_rows.filter(is_large).withColumn("draw", F.xxhash64("doc_id", "size", F.lit(seed - 1))).withColumn(
+        "left", F.lit(0.0))
+    large = large.groupBy("source").applyInPandas(_large_rounder, large.schema).checkpoint()
+    shared = large.groupBy(F.col("source").alias("_source")).agg(F.max("left").alias("left"))
+    small = open_rows.filter(~is_large).join(shared, F.col("source").eqNullSafe(F.col("_source")), "left")
+    part = F.when(F.col("size") > 0, F.coalesce("left", "part")).otherwise(0.0)
+    open_rows = small.withColumn("part", part).drop("_source", "left")
+
     levels = 1
     most_blocks = targets.agg(F.max(F.ceil(F.col("rows") / F.lit(block_rows)))).first()[0] or 1
     while most_blocks > 1:
         most_blocks, levels = -(-most_blocks // FAN_IN), levels + 1
 
-    settled = []
+    settled = [large.drop("left")]
     for level in range(levels):
         last = level == levels - 1
         open_rows = open_rows.withColumn("draw", F.xxhash64("doc_id", "size", F.lit(seed + level)))
@@ -180,6 +224,6 @@ def mix(
     copies = (F.col("whole") + F.col("part")).cast("int")
     return result.select(
         "doc_id", "size", "source_size", "target",
-        copies.alias("copies"), (copies * F.col("size")).alias("taken"),
+        (copies * F.col("size")).alias("taken"), copies.alias("copies"),
     )
 

@@ -34,6 +34,23 @@ def test_mix_meets_targets(spark):
         assert abs(taken[source] - target[source]) <= 50
 
 
+def test_a_few_large_documents_do_not_miss_the_target(spark):
+    sizes = [5_000, 3_000, 2_000, 900, 500, *[20] * 100, *[3] * 50]
+    docs = spark.createDataFrame([(i, i % 2, s) for i, s in enumerate(s for s in sizes for _ in "ab")], "doc_id long, source int, size int")
+    for seed in range(4):
+        found = mixing.mix(docs, weights=(3, 2), seed=seed).groupBy("source_size", "target").agg(F.sum("taken").alias("taken"))
+        for r in found.collect():
+            assert abs(r["taken"] - r["target"]) <= 10, (seed, r)
+
+
+def test_settling_large_documents_keeps_expectations():
+    rng = np.random.default_rng(2)
+    size = np.array([900, 400, 50])
+    runs = [mixing.settle_large(size, 0.3, 20_000, rng.random(3)) for _ in range(20_000)]
+    assert np.allclose(np.mean([chosen for chosen, _ in runs], axis=0), 0.3, atol=0.015)
+    assert np.allclose([size @ chosen + 20_000 * left for chosen, left in runs], 0.3 * 21_350)
+
+
 def test_mix_of_nothing(spark):
     schema = "doc_id long, source string, size int"
     assert mixing.mix(spark.createDataFrame([], schema)).count() == 0
