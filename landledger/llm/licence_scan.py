@@ -1,9 +1,9 @@
 """Recognising licences by their sentences.
 
 A text is cut into sentences; each is reduced to its words and looked up among the
-known licence sentences, if need be without its lead-in and the name of its organisation.  A licence is found where the identifiers of the known
-sentences, in the order of the text, hold one of its rules: a rule lists identifiers
-that must follow each other, other text in between being allowed.
+known licence sentences, if need be without its lead-in and the name of its organisation.  A licence is found where
+the identifiers of the known sentences, in the order of the text, hold one of its rules: a
+rule lists identifiers that must follow each other, other text in between being allowed.
 """
 
 from __future__ import annotations
@@ -85,6 +85,23 @@ SENTENCES = {
         " is hereby granted provided that the above copyright notice and this permission notice appear in"
         " all copies"
     ),
+    "isc-grant-2": (
+        "permission to use copy modify and distribute this software for any purpose with or without fee is"
+        " hereby granted provided that the above copyright notice and this permission notice appear in all"
+        " copies"
+    ),
+    "apache-foundation": "the asf licenses this file to you under the apache license version 2 0 the license",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "lgpl2.1-title": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl3-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3-title": "gnu affero general public license version 3 19 november 2007",
+    "unlicense-grant": "this is free and unencumbered software released into the public domain",
+    "zlib-grant": (
+        "permission is granted to anyone to use this software for any purpose including commercial"
+        " applications and to alter it and redistribute it freely subject to the following restrictions"
+    ),
+    "boost-title": "boost software license version 1 0 august 17th 2003",
     "cc-by-4": "licensed under cc by 4 0",
     "cc-by-sa-4": "licensed under cc by sa 4 0",
     "cc-by-nc-4": "licensed under cc by nc 4 0",
@@ -115,7 +132,10 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("GPL-2.0-only", ("gpl-free", "gpl-only-2")), ("MPL-2.0", ("mpl-header",)),
     ("BSD-2-Clause", ("spdx-bsd2",)), ("BSD-3-Clause", ("spdx-bsd3",)),
-    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant",)), ("ISC", ("isc-grant-2",)), ("Apache-2.0", ("apache-foundation", "apache-duty")),
+    ("GPL-2.0-only", ("gpl2-title",)), ("GPL-3.0-only", ("gpl3-title",)), ("LGPL-2.1-only", ("lgpl2.1-title",)),
+    ("LGPL-3.0-only", ("lgpl3-title",)), ("AGPL-3.0-only", ("agpl3-title",)),
+    ("Unlicense", ("unlicense-grant",)), ("Zlib", ("zlib-grant",)), ("BSL-1.0", ("boost-title",)),
     ("CC-BY-4.0", ("cc-by-4",)), ("CC-BY-SA-4.0", ("cc-by-sa-4",)), ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC-BY-NC-SA-4.0", ("cc-by-nc-sa-4",)), ("CC-BY-ND-4.0", ("cc-by-nd-4",)), ("CC0-1.0", ("cc0-notice",)),
 )
@@ -134,6 +154,18 @@ NAMES = {
     "MPL-2.0": (
         "mozilla public license version 2 0", "mozilla public license v 2 0", "mozilla public license 2 0", "mpl 2 0",
     ),
+    "EPL-1.0": ("eclipse public license version 1 0", "eclipse public license v1 0", "eclipse public license v 1 0", "epl 1 0"),
+    "EPL-2.0": (
+        "eclipse public license version 2 0", "eclipse public license v 2 0", "eclipse public license 2 0", "epl 2 0",
+    ),
+    "BSL-1.0": ("boost software license version 1 0", "boost software license 1 0"),
+    "Zlib": ("zlib license", "zlib"),
+    "Unlicense": ("unlicense", "unlicense license"),
+    "CC-BY-3.0": ("creative commons attribution 3 0 unported license", "cc by 3 0"),
+    "CC-BY-SA-3.0": ("creative commons attribution sharealike 3 0 unported license", "cc by sa 3 0"),
+    "CC-BY-NC-3.0": ("creative commons attribution noncommercial 3 0 unported license", "cc by nc 3 0"),
+    "CC-BY-NC-SA-3.0": ("creative commons attribution noncommercial sharealike 3 0 unported license", "cc by nc sa 3 0"),
+    "CC-BY-ND-3.0": ("creative commons attribution noderivs 3 0 unported license", "cc by nd 3 0"),
     "CC0-1.0": ("cc0 1 0 universal", "creative commons zero v1 0 universal"),
     "CC-BY-4.0": ("creative commons attribution 4 0 international license",),
     "CC-BY-SA-4.0": ("creative commons attribution sharealike 4 0 international license",),
@@ -164,6 +196,14 @@ def _gnu_licences() -> tuple[dict[str, str], list[tuple[str, tuple[str, ...]]]]:
             sentences[whole] = f"{terms} either version {spoken} of the license or at your option any later version"
             rules += [(later, ("gpl-free", whole)), (later, ("gpl-free", ends, f"gpl-version-{number}"))]
             full = version.replace(".", " ")
+            alone = (
+                f"{terms} version {spoken} of the license", f"{terms} version {spoken}",
+                f"{terms} either version {spoken} of the license",
+                terms.replace(" as published", f" version {spoken} as published"),
+            )
+            for i, words in enumerate(alone):
+                sentences[f"{short}-only-{number}-{i}"] = words
+                rules.append((f"{short.upper()}-{version}-only", ("gpl-free", f"{short}-only-{number}-{i}")))
             names = [f"{name} {v}" for name in (f"gnu {title}", short, f"gnu {short}") for v in (
                 f"version {spoken}", f"version {full}", f"v{spoken}", f"v{full}", spoken, full)]
             names += [f"{short}v{spoken}", f"{short}v{full}", f"gnu {short}v{spoken}"]
@@ -204,7 +244,7 @@ _SAME = (
     (re.compile(
         r"(?:(?!no |not |none |nothing |neither |if )(?:\w+ ){1,8}?(?:is|are) (?:also |now |hereby )?)?"
         r"(?:licensed|released|distributed|published|available|made available) under (?:the terms of )?(?:the |an? )?"
-        r"(.+?)(?: see .*)?"
+        r"(.+?)(?: (?:see|which) .*)?"
     ), r"licensed under \1"),
     (re.compile(r"(?:\d )?neither the names? of .+? nor the names of (?:its|the|their|any) contributors may (.+)"),
      r"neither the name of the copyright holder nor the names of its contributors may \1"),
@@ -226,6 +266,23 @@ def _lookup(sentence: str) -> str | None:
     return None
 
 
+#: A tag, or a notice, that names several licences to choose from or to keep together.
+_TAG = re.compile(r"(.*SPDX-License-Identifier:)(.*\s(?:OR|AND)\s.*)", re.DOTALL)
+_CHOICE = re.compile(r"(.*\bunder )(?:either|both)(?: of)?(?: the)? (.+?)(?:,? at your option)?\s*", re.DOTALL | re.IGNORECASE)
+
+
+def _lookup_all(sentence: str) -> list[str]:
+    """The known sentences that ``sentence`` says; more than one if it names several licences."""
+    tag, choice = _TAG.fullmatch(sentence), None if len(sentence) > _LONGEST else _CHOICE.fullmatch(sentence)
+    if tag:
+        said = [tag[1] + name for name in re.split(r"\s(?:OR|AND)\s|[()]", tag[2])]
+    elif choice:
+        said = [choice[1] + name for name in re.split(r"\s(?:or|and)\s+(?:the\s+)?(?!later|any later)", choice[2])]
+    else:
+        said = [sentence]
+    return list(filter(None, map(_lookup, said)))
+
+
 def known_sentences(text: str) -> list[str]:
     """Identifiers of the known licence sentences of ``text``, in its order.
 
@@ -234,11 +291,10 @@ def known_sentences(text: str) -> list[str]:
     """
     found = []
     for sentence in _ENDS.split(text):
-        name = _lookup(sentence)
-        if name:
-            found.append(name)
-        elif "\n" in sentence:
-            found.extend(filter(None, map(_lookup, sentence.split("\n"))))
+        names = _lookup_all(sentence)
+        if not names and "\n" in sentence:
+            names = [name for line in sentence.split("\n") for name in _lookup_all(line)]
+        found += names
     return found
 
 
@@ -276,7 +332,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def scan_licences(docs: DataFrame) -> DataFrame:
     """``doc_id, sentences, licences`` for each row of ``docs`` (``doc_id, text``).
 
-    Both lists are empty for texts without a licence and for null texts.
+    Both lists are empty for texts without a licence and for null texts.  Each row is read on
+    its own, repeated ones too, and an empty table gives an empty one.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
