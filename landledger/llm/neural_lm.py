@@ -1,12 +1,16 @@
-"""Scoring texts with a log-bilinear language model over word classes.
-
-Frequent words are classes of their own, all others fall into classes by their ending.
-A vector for the class before and one for the class to come give, as a matrix product,
-the score of every pair of classes.  The vectors are trained by noise-contrastive
-estimation in its expected form: the pair counts of the whole training text stand for the
-data samples, their expectation under the noise distribution for the noise samples.  Inside
-a class a word has its smoothed share of the class's tokens, so the probabilities of all
-words sum to one.
+"""Scoring texts with a log-bilinear language model.
+
+Each frequent word has a vector as the word before and one as the word to come; the more
+text, the more words are frequent.  All others share such vectors with the words of like
+ending.  The score of a pair is the product of its vectors, above the frequency of the word
+to come, and one matrix product over all words gives the sum that a word's scores are
+divided by.  Behind an ending a word has its smoothed share of the ending's tokens, so the
+probabilities of all words sum to one.
+
+The vectors are trained by noise-contrastive estimation on the counts of neighbouring words:
+the pairs of the text are told from pairs with words drawn by frequency.  With one side
+fixed, this is a logistic regression of its own for each word of the other side.  So the
+sides take turns, and each turn is one pass over the counts, which Spark keeps in partitions.
 """
 
 from __future__ import annotations
@@ -17,20 +21,26 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.session import checkpoint_dir
 
-#: Words with a class each, and classes by ending for the rest.
-TOP_WORDS = 512
+#: At most ``VECTOR_WORDS * tokens ** 0.4`` words have their own vectors, and far fewer in natural
+#: text; none has them with fewer than ``FEWEST`` occurrences.
+VECTOR_WORDS, FEWEST = 160, 5
+#: Groups of the other words by their ending.
 ENDINGS = 127
 #: Every task holds the counts of words with this share of all tokens or more, so at most
 #: 1 / share words; the counts of rarer ones are joined.
 HEAD_SHARE = 1e-6
 #: No word holds white space, so this stands for the end of a text.
 END = b"\n"
-WIDTH, NOISE, STEPS, RATE = 32, 10, 400, 0.03
+#: Length of a vector, noise pairs for each pair of the text, words drawn for these in a turn,
+#: turns of both sides, steps of a regression and the weight that draws vectors to zero.
+WIDTH, NOISE, DRAWN, TURNS, STEPS, RIDGE = 16, 10, 256, 4, 2, 3.0
+#: Neighbouring words that a task counts at once.
+COUNTED = 1 << 22
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -39,6 +49,11 @@ def words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
+def own_vectors_from(tokens: int) -> float:
+    """How often a word occurs among so many tokens if it has its own vectors."""
+    return max(FEWEST, tokens**0.6 / VECTOR_WORDS)
+
+
 def _counts(batches: Batches) -> Batches:
     table: Counter[bytes] = Counter()
 
@@ -59,21 +74,22 @@ def _counts(batches: Batches) -> Batches:
 
 
 class Classes:
-    """The class of each word, with the counts of the most frequent words."""
+    """The number of each word's vectors, with the counts of the most frequent words.
+
+    The first ``top`` words of ``head`` have their own, followed by those of the endings.
+    """
 
-    def __init__(self, head: list[bytes], counts: np.ndarray) -> None:
+    def __init__(self, head: list[bytes], counts: np.ndarray, top: int) -> None:
         self.index = {word: i for i, word in enumerate(head)}
         self.counts = np.r_[counts, 0].astype(float)  # the last entry is for words not in the head
-        self.top = min(TOP_WORDS, len(head))
-        self.size = TOP_WORDS + ENDINGS
-        self.of = np.array([i if i < self.top else self.ending(w) for i, w in enumerate(head)] + [0], np.int64)
+        self.top, self.size = top, top + ENDINGS
+        self.of = np.array([i if i < top else self.ending(w) for i, w in enumerate(head)] + [0], np.int64)
 
-    @staticmethod
-    def ending(word: bytes) -> int:
-        return TOP_WORDS + crc32(word[-3:]) % ENDINGS
+    def ending(self, word: bytes) -> int:
+        return self.top + crc32(word[-3:]) % ENDINGS
 
     def read(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Head index and class of each token, the end included, and the words not in the head."""
+        """Head index and vector number of each token, the end included, and the words not in the head."""
         found = [*words(text), END]
         at = np.fromiter((self.index.get(w, -1) for w in found), np.int64, len(found))
         kind, rare = self.of[at], np.flatnonzero(at < 0)
@@ -82,62 +98,130 @@ class Classes:
         return at, kind, outside
 
 
-def _pairs(classes: Classes, end: int) -> Callable[[Batches], Batches]:
+def _pairs(classes: Classes) -> Callable[[Batches], Batches]:
+    """Counts of neighbours, each pair as one number; the end of a text stands before its first word."""
+
     def run(batches: Batches) -> Batches:
-        total = np.zeros(classes.size**2, np.int64)
+        waiting, held = [], 0
+
+        def put_out() -> pa.RecordBatch:
+            pairs, n = np.unique(np.concatenate([*waiting, np.empty(0, np.int64)]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], ["pair", "n"])
+
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 kind = classes.read(text)[1]
-                np.add.at(total, np.r_[end, kind[:-1]] * classes.size + kind, 1)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+                waiting.append(np.r_[kind[-1], kind[:-1]] * classes.size + kind)
+                held += len(kind)
+                if held > COUNTED:
+                    yield put_out()
+                    waiting, held = [], 0
+        yield put_out()
 
     return run
 
 
-def train(pairs: np.ndarray, seed: int = 3) -> np.ndarray:
-    """Natural log-probability of each class (column) after each class (row)."""
+def fit(start: np.ndarray, seen: np.ndarray, n: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """The vector that tells the ``seen`` vectors, ``n`` times each, from ``NOISE`` times as many ``drawn`` ones."""
+    x = np.concatenate([seen, drawn])
+    weight = np.concatenate([n, np.full(len(drawn), NOISE * n.sum() / len(drawn))]).astype(np.float32)
+    is_seen = np.arange(len(x)) < len(seen)
+    vector = start.astype(np.float32)
+    for _ in range(STEPS):
+        chance = 1 / (1 + NOISE * np.exp(-np.clip(x @ vector, -30, 30)))
+        slope = (weight * (is_seen - chance)) @ x - RIDGE * vector
+        bend = (x.T * (weight * chance * (1 - chance))) @ x + RIDGE * np.eye(len(vector), dtype=np.float32)
+        move = np.linalg.solve(bend, slope)
+        vector = vector + move / max(1.0, float(np.linalg.norm(move)) / 2)
+    return vector
+
+
+def _turn(own: np.ndarray, other: np.ndarray, drawn: np.ndarray) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            found, number = [], batch.column("own").to_numpy()
+            for i, beside in zip(number, batch.column("beside")):
+                at, n = (beside.values.field(name).to_numpy() for name in ("other", "n"))
+                found.append(fit(own[i], other[at], n, other[drawn]))
+            vectors = pa.array(np.concatenate([*found, np.empty(0)]).astype(np.float32))
+            offsets = pa.array(np.arange(len(found) + 1, dtype=np.int32) * WIDTH)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("own"), pa.ListArray.from_arrays(offsets, vectors)], ["own", "vector"]
+            )
+
+    return run
+
+
+def train(pairs: DataFrame, share: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors as the word before and as the word to come, from ``pairs`` (``before, next, n``).
+
+    ``share`` is the frequency of each word.  A word without pairs has zeros.  The driver
+    holds the vectors, not the pairs.
+    """
     rng = np.random.default_rng(seed)
-    size = len(pairs)
-    before = pairs.sum(1, keepdims=True) + 1.0
-    noise = (pairs.sum(0) + 1.0) / (pairs.sum() + size)
-    # Frequent contexts weigh less than in proportion, so that rare ones are learned too.
-    weight = np.sqrt(before / before.max())
-    data, drawn = weight * pairs / before, weight * NOISE * noise
-    context, target = rng.normal(0, 0.1, (2, size, WIDTH))
-    parameters = [context, target, np.log(noise)]
-    first, second = [[np.zeros_like(p) for p in parameters] for _ in range(2)]
-    for step in range(1, STEPS + 1):
-        context, target, bias = parameters
-        score = context @ target.T + bias
-        is_data = 1 / (1 + np.exp(np.log(NOISE * noise) - score))
-        slope = data * (1 - is_data) - drawn * is_data
-        for i, gradient in enumerate((slope @ target, slope.T @ context, slope.sum(0))):
-            first[i] += 0.1 * (gradient - first[i])
-            second[i] += 0.001 * (gradient**2 - second[i])
-            move = first[i] / (1 - 0.9**step) / (np.sqrt(second[i] / (1 - 0.999**step)) + 1e-9)
-            parameters[i] = parameters[i] + RATE * move
-    score = parameters[0] @ parameters[1].T + parameters[2]
-    return score - np.logaddexp.reduce(score, axis=1, keepdims=True)
+
+    def beside(own: str, other: str) -> DataFrame:  # no list is longer than there are vectors
+        entry = F.struct(F.col(other).alias("other"), "n")
+        return pairs.groupBy(F.col(own).alias("own")).agg(F.sort_array(F.collect_list(entry)).alias("beside")).checkpoint()
+
+    sides = [beside("before", "next"), beside("next", "before")]
+    vectors = [np.zeros((len(share), WIDTH), np.float32), rng.normal(0, 0.5, (len(share), WIDTH)).astype(np.float32)]
+    for turn in range(2 * TURNS):
+        side = turn % 2
+        drawn = rng.choice(len(share), DRAWN, p=share)
+        fitted = sides[side].mapInArrow(
+            _turn(vectors[side], vectors[1 - side], drawn), "own long, vector array<float>"
+        ).toArrow()
+        vectors[side] = np.zeros_like(vectors[side])
+        if fitted.num_rows:
+            rows = fitted.column("vector").combine_chunks().flatten().to_numpy()
+            vectors[side][fitted.column("own").to_numpy()] = rows.reshape(-1, WIDTH)
+    return vectors[0], vectors[1]
+
+
+def totals(spark: SparkSession, before: np.ndarray, after: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """For each word before, the logarithm of the summed scores of all words to come."""
+    base = np.log(share).astype(np.float32)
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            number = batch.column("id").to_numpy()
+            sums = [np.empty(0)]
+            for low in range(0, len(number), 64):
+                score = before[number[low : low + 64]] @ after.T + base
+                highest = score.max(1)
+                sums.append(highest + np.log(np.exp(score - highest[:, None]).sum(1, dtype=float)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.concatenate(sums))], ["id", "total"])
+
+    found = spark.range(len(share)).mapInArrow(run, "id long, total double").toArrow()
+    total = np.zeros(len(share))
+    total[found.column("id").to_numpy()] = found.column("total").to_numpy()
+    return total
 
 
 def _scored(
-    classes: Classes, end: int, table: np.ndarray, share: np.ndarray, all_words: float, schema: pa.Schema
+    classes: Classes, before: np.ndarray, after: np.ndarray, total: np.ndarray, share: np.ndarray,
+    mass: np.ndarray, all_words: float, schema: pa.Schema,
 ) -> Callable[[Batches], Batches]:
     """Sums for each text, apart from the counts of words outside the head."""
     seen = np.log10(classes.counts + 1)
+    # The logarithm of a word's share of its ending, but for the count of a word outside the head.
     inside = np.where(np.arange(len(seen)) < classes.top, 0.0, seen)
+    base = np.log(share) - np.log(10) * np.r_[np.zeros(classes.top), np.log10(mass)]
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
                 at, kind, outside = classes.read(text)
-                steps = table[np.r_[end, kind[:-1]], kind].sum()
-                own = (at < 0) | (at >= classes.top)
+                last = np.r_[kind[-1], kind[:-1]]
+                steps = base[kind].sum() - total[last].sum()
+                for low in range(0, len(at), 1 << 16):
+                    part = slice(low, low + (1 << 16))
+                    steps += np.einsum("ij,ij->", before[last[part]], after[kind[part]], dtype=float)
                 rows.append((
                     len(at), int((classes.counts[at] > 0).sum()), seen[at].sum() - len(at) * all_words,
-                    steps + inside[at].sum() - share[kind[own]].sum(), outside,
+                    steps / np.log(10) + inside[at].sum(), outside,
                 ))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
@@ -154,7 +238,8 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     The model learns from the rows that meet ``is_training``.  Returns ``doc_id, n_tokens,
     n_known, train_tokens, base_score, score``: tokens are words and one end; known ones occur
     in the training texts; ``base_score`` is that of single words with add-one smoothing.
-    Null texts count as empty; rows that repeat an id are scored as one document.
+    Null texts count as empty; rows that repeat an id are scored as one document.  Without
+    training texts all endings are equally likely.
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), is_training.alias("learn"))
@@ -163,24 +248,27 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
         F.sum("n").alias("n")
     ).checkpoint()
     tokens, vocabulary = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    head = counts.filter(F.col("n") >= tokens * HEAD_SHARE).toPandas()
+    own_vectors = own_vectors_from(tokens)
+    head = counts.filter(F.col("n") >= min(tokens * HEAD_SHARE, own_vectors)).toPandas()
     head = head.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
-    classes = Classes([bytes(w) for w in head["word"]], head["n"].to_numpy())
-    end = int(classes.of[classes.index[END]]) if END in classes.index else 0
-
-    cells = learn.mapInArrow(_pairs(classes, end), "cell long, n long").groupBy("cell").agg(
-        F.sum("n").alias("n")
-    ).toPandas()  # at most one row for each pair of classes
-    pairs = np.zeros(classes.size**2)
-    pairs[cells["cell"].to_numpy(np.int64)] = cells["n"]
-    table = train(pairs.reshape(classes.size, -1)) / np.log(10)
+    top = int((head["n"] >= own_vectors).sum())
+    classes = Classes([bytes(w) for w in head["word"]], head["n"].to_numpy(), top)
 
     ending = F.crc32(F.expr("substring(word, -3, 3)")) % ENDINGS
     held = counts.groupBy(ending.alias("ending")).agg(F.sum(F.col("n") + 1).alias("n")).toPandas()
-    mass = np.ones(classes.size)  # one share for words not seen in training
-    mass[TOP_WORDS + held["ending"].to_numpy(np.int64)] += held["n"]
-    for word, n in zip(head["word"][: classes.top], head["n"]):
-        mass[Classes.ending(bytes(word))] -= n + 1
+    mass = np.ones(ENDINGS)  # one share for words not seen in training
+    mass[held["ending"].to_numpy(np.int64)] += held["n"]
+    for word, n in zip(head["word"][:top], head["n"]):
+        mass[classes.ending(bytes(word)) - top] -= n + 1
+    share = np.r_[classes.counts[:top], mass]
+    share /= share.sum()
+
+    pairs = learn.mapInArrow(_pairs(classes), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    before, after = train(
+        pairs.select(F.expr(f"pair div {classes.size}").alias("before"), (F.col("pair") % classes.size).alias("next"), "n"),
+        share,
+    )
+    total = totals(docs.sparkSession, before, after, share)
 
     schema = pa.schema([
         ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
@@ -188,7 +276,7 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     ])
     kind = docs.schema["doc_id"].dataType.simpleString()
     summed = rows.select("doc_id", "text").mapInArrow(
-        _scored(classes, end, table, np.log10(mass), float(np.log10(tokens + vocabulary + 1)), schema),
+        _scored(classes, before, after, total, share, mass, float(np.log10(tokens + vocabulary + 1)), schema),
         f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, outside array<binary>",
     )
     # The text's own sums stand on the first row of its words outside the head.

@@ -87,8 +87,50 @@ def test_language_model_is_normalised_and_beats_word_counts(spark):
     base = sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in [*texts[0].split(), "\n"])
     assert math.isclose(found[0]["base_score"], base)
     assert (found[900]["n_tokens"], found[901]["n_tokens"], found[901]["train_tokens"]) == (1, 3, n)
-    table = neural_lm.train(np.eye(20) * 30 + 1)
-    assert np.allclose(np.exp(table).sum(1), 1)
+    assert neural_lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
+    untrained = neural_lm.score_texts(docs.filter("doc_id >= 900"), F.lit(False)).collect()
+    assert {r["doc_id"]: (r["n_tokens"], r["n_known"], r["base_score"]) for r in untrained} == {900: (1, 0, 0), 901: (3, 0, 0)}
+    assert all(math.isclose(r["score"], -r["n_tokens"] * math.log10(neural_lm.ENDINGS), rel_tol=1e-6) for r in untrained)
+
+
+def test_scores_of_all_words_sum_to_one(spark):
+    rng = np.random.default_rng(7)
+    before, after = rng.normal(0, 1, (2, 150, neural_lm.WIDTH)).astype(np.float32)
+    share = rng.dirichlet(np.ones(150))
+    total = neural_lm.totals(spark, before, after, share)
+    assert np.allclose((np.exp(before @ after.T) * share).sum(1) / np.exp(total), 1, atol=1e-4)
+
+
+def test_words_with_vectors_grow_with_the_text(spark):
+    rng = np.random.default_rng(9)
+    # Made-up text: words as frequent as in natural text, each followed by one of its own parity.
+    tops = []
+    for n_texts in (20, 400):
+        parity = rng.integers(0, 2, n_texts)
+        texts = [" ".join(f"w{2 * int(r) + p}" for r in rng.zipf(1.3, 200).clip(0, 10**6)) for p in parity]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        counts = Counter(w for t in texts for w in [*t.split(), "\n"])
+        limit = neural_lm.own_vectors_from(sum(counts.values()))
+        tops.append(sum(n >= limit for n in counts.values()))
+        sums = neural_lm.score_texts(docs, F.col("doc_id") % 5 != 0).filter("doc_id % 5 = 0").agg(F.sum("score"), F.sum("base_score")).first()
+    assert tops[1] > 4 * tops[0]
+    assert sums[0] > 0.95 * sums[1]
+
+
+def test_regression_tells_seen_from_drawn_vectors():
+    rng = np.random.default_rng(11)
+    seen, drawn = rng.normal(0, 0.5, (2, 40, neural_lm.WIDTH)).astype(np.float32)
+    n = rng.integers(1, 9, 40)
+    vector = np.zeros(neural_lm.WIDTH)
+    for _ in range(10):
+        vector = neural_lm.fit(vector, seen, n, drawn)
+
+    def loss(v):
+        noise = neural_lm.NOISE
+        told = n @ np.log1p(noise * np.exp(-seen @ v))
+        return told + noise * n.sum() / 40 * np.log1p(np.exp(drawn @ v) / noise).sum() + neural_lm.RIDGE / 2 * v @ v
+
+    assert all(loss(vector) <= loss(vector + step) for step in rng.normal(0, 0.05, (200, neural_lm.WIDTH)))
 
 
 def test_quality_keeps_prose_and_rejects_junk(spark):
