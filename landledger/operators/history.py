@@ -13,6 +13,7 @@ from landledger.functions.numeric import EXACT, exact, nan_to_null
 from landledger.functions.text import strip_ws
 from landledger.operators.changes import CHANGE_VALUES
 from landledger.operators.rollup import patch_totals_by_key
+from landledger.operators.seat import candidate_order
 from landledger.sources.tables import PARCELS
 
 HISTORY_COLUMNS = [
@@ -75,17 +76,17 @@ def _month(instant: Column) -> Column:
 
 
 def _rollup_periods(rollup: DataFrame, patches: DataFrame, periods: DataFrame) -> DataFrame:
-    """Parcel roll-up rows with the period in which each holds.
+    """Parcel roll-up rows with the period in which each holds; those that a change made have no point.
 
     A change leaves a key one row, so its patches count once from then on.
     """
-    figures = ["municipality", "parish", "holding_id", "_eligible_dec", "_total_dec", "n_subparcels", "valid_from", "valid_to"]
+    figures = ["parcel_id", "lat", "lon", "municipality", "parish", "holding_id", "_eligible_dec", "_total_dec", "n_subparcels", "valid_from", "valid_to"]
     opening = rollup.join(
         _first_change(periods).withColumnRenamed("parcel_ref", "parcel_id"), "parcel_id", "left"
     ).withColumn("valid_from", F.lit(None).cast("timestamp"))
     totals = patch_totals_by_key(patches).withColumnRenamed("parcel_id", "parcel_ref")
     later = periods.filter("op = 'upsert'").join(totals, "parcel_ref", "left").select(
-        "municipality", "parish", F.col("holder_tax_no").alias("holding_id"),
+        F.col("parcel_ref").alias("parcel_id"), *[F.lit(None).cast("double").alias(c) for c in ("lat", "lon")], "municipality", "parish", F.col("holder_tax_no").alias("holding_id"),
         F.coalesce("_key_eligible", F.lit(0).cast(EXACT)).cast(EXACT).alias("_eligible_dec"),
         exact(nan_to_null("area_ha")).alias("_total_dec"),
         F.coalesce("_key_n", F.lit(0)).cast("bigint").alias("n_subparcels"), "valid_from", "valid_to",
@@ -147,3 +148,88 @@ def territory_history(rollup: DataFrame, patches: DataFrame, changes: DataFrame)
         F.col("_e").cast("double").alias("eligible_ha"), F.col("_t").cast("double").alias("total_ha"),
         "n_parcels", "n_subparcels", "n_holdings",
     )
+
+
+#: Days are numbered from 1 at the feed's first change; 0 is the state before it.  2 ** LEVELS days fit.
+LEVELS = 16
+
+
+def _day(instant: Column) -> Column:
+    """Days since 1970 of an instant in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(instant) / 86_400).cast("int")
+
+
+def _blocks(start: Column, stop: Column) -> Column:
+    """The days from ``start`` up to ``stop`` as few blocks: block ``n`` of level ``k`` has days ``n * 2**k`` on.
+
+    Each day lies in exactly one of them, and no level gives more than two.
+    """
+    def of(k):
+        low = F.call_function("shiftright", start + F.call_function("shiftleft", F.lit(1), k) - 1, k)
+        high = F.call_function("shiftright", stop, k)
+        return F.array(
+            F.when((low < high) & (low % 2 == 1), F.struct(k.alias("level"), low.alias("block"))),
+            F.when((low < high) & (high % 2 == 1), F.struct(k.alias("level"), (high - 1).alias("block"))),
+        )
+
+    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(LEVELS)), of)))
+
+
+def holding_seat_history(rollup: DataFrame, parcels: DataFrame, patches: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each holding's seat with the days on which it holds, as of the end of every day with changes.
+
+    ``rollup`` is the exact parcel roll-up before all changes, ``parcels`` the conformed parcels
+    and ``patches`` the flagged patches.  A holding is looked at only on days when one of its
+    parcels changes.  Areas and the best parcel are gathered for blocks of days, and a day's
+    state is put together from the blocks that it lies in; so a holding with very many parcels
+    costs a few rows for each version and not one for each parcel and day.
+
+    ``valid_from`` is null for seats from before the feed, ``valid_to`` for those that last.
+    Days on which a holding has no parcel in a parish have no row.
+    """
+    first = changes.agg(_day(F.min("changed_at")).alias("first")).select("first").scalar()
+    points = parcels.filter("parcel_id is not null").groupBy("parcel_id").agg(
+        F.min_by(F.struct("lat", "lon"), F.col("object_id")).alias("_own"))
+    is_later = F.col("valid_from").isNotNull()
+    held = _rollup_periods(rollup, patches, change_periods(changes)).filter(
+        "holding_id is not null and parish is not null"
+    ).join(points, "parcel_id", "left").select(
+        "holding_id", "parish", "parcel_id", "_eligible_dec", "_total_dec",
+        *[F.when(is_later, F.col(f"_own.{c}")).otherwise(F.col(c)).alias(c) for c in ("lat", "lon")],
+        F.when(is_later, _day(F.col("valid_from")) - first + 1).otherwise(0).alias("_from"),
+        F.coalesce(_day(F.col("valid_to")) - first + 1, F.lit(1 << LEVELS)).alias("_to"),
+    ).filter("_from < _to")
+
+    order = candidate_order()
+    best = {"parcel": F.min(order)} | {
+        c: F.min(F.when(F.col(c).isNotNull(), F.struct(order.alias("order"), F.col(c).alias("value")))) for c in ("lat", "lon")}
+    by_block = held.select("*", F.inline(_blocks(F.col("_from"), F.col("_to")))).groupBy(
+        "holding_id", "level", "block", "parish"
+    ).agg(
+        F.sum("_eligible_dec").alias("_e"), F.sum(F.coalesce("_total_dec", F.lit(0).cast(EXACT))).alias("_t"),
+        *[value.alias(c) for c, value in best.items()],
+    )
+    days = held.select("holding_id", F.explode(F.array("_from", "_to")).alias("day")).filter(
+        F.col("day") < 1 << LEVELS).distinct()
+    around = F.transform(F.sequence(F.lit(0), F.lit(LEVELS)), lambda k: F.struct(
+        k.alias("level"), F.call_function("shiftright", F.col("day"), k).alias("block")))
+    by_parish = days.select("holding_id", "day", F.inline(around)).join(
+        by_block, ["holding_id", "level", "block"], "left"
+    ).groupBy("holding_id", "day", "parish").agg(
+        F.sum("_e").alias("_e"), F.sum("_t").alias("_t"), *[F.min(c).alias(c) for c in best])
+    seat = F.struct(
+        F.col("parish").alias("seat_parish"), F.col("parcel.d").alias("seat_parcel_id"),
+        F.col("lat.value").alias("lat"), F.col("lon.value").alias("lon"),
+    )
+    first_parish = F.when(F.col("parish").isNotNull(), F.struct(-F.col("_e"), -F.col("_t"), "parish"))
+    states = by_parish.groupBy("holding_id", "day").agg(F.min_by(seat, first_parish).alias("seat"))
+
+    in_order = Window.partitionBy("holding_id").orderBy("day")  # at most one row for each day
+    runs = states.select("*", F.lag("seat").over(in_order).alias("_last")).filter(
+        ~F.col("seat").eqNullSafe(F.col("_last"))
+    ).withColumn("_until", F.lead("day").over(in_order)).filter("seat is not null")
+
+    def date(day):
+        return F.when(F.col(day) > 0, F.date_from_unix_date(first + F.col(day) - 1))
+
+    return runs.select("holding_id", date("day").alias("valid_from"), date("_until").alias("valid_to"), "seat.*")

@@ -112,7 +112,8 @@ def _candidates(rollup: DataFrame, dominant: DataFrame) -> DataFrame:
     ).filter(F.col("parish") == F.col("seat_parish"))
 
 
-def _candidate_order() -> Column:
+def candidate_order() -> Column:
+    """What the seat parcel is the smallest in, among a holding's parcels of one parish."""
     return F.struct(
         (-F.col("_eligible_dec")).alias("a"),
         F.col("_total_dec").isNull().alias("b"),
@@ -154,7 +155,7 @@ def seat_parcel(rollup: DataFrame, dominant: DataFrame, fill: bool = True) -> Da
     runner-up; without it they are the winner's own values.
     """
     cand = _candidates(rollup, dominant)
-    order = _candidate_order()
+    order = candidate_order()
     if fill:
         def pick(c):
             return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order))
@@ -198,7 +199,7 @@ def holdings_from_rollup(rollup: DataFrame, carry=(), seat_values=()) -> DataFra
     ``carry`` names columns constant per holding (such as a source tag) to
     keep; ``seat_values`` names further columns to take from the seat parcel.
     """
-    order = _candidate_order()
+    order = candidate_order()
 
     def filled(c):
         return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order))

@@ -93,3 +93,34 @@ def test_survey_weights_add_up_to_the_strata(spark):
     folder = scale_dir("odd")
     sums = integration.survey_sample(spark, folder).groupBy("municipality", "band").agg(F.round(F.sum("weight")).cast("long"))
     assert same(sums, integration.survey_strata(spark, folder).select("municipality", "band", "n_holdings"))
+
+
+@pytest.fixture(scope="module")
+def seats(spark):
+    return changes.holding_seat_history(spark, scale_dir("odd")).cache()
+
+
+@pytest.mark.parametrize("part", [None, 0.0, 0.3, 0.7, 1.0])
+def test_seats_of_a_day_are_those_of_its_full_baseline(spark, seats, part):
+    feed = inputs.parcel_changes(spark, scale_dir("odd"))
+    dates = sorted({r[0].date() for r in feed.select("changed_at").distinct().collect()})
+    if part is None:
+        valid = seats.filter("valid_from is null")
+        full = changes.holdings_from_rollup(inputs.exact_rollup(spark, scale_dir("odd")))
+    else:
+        day = dates[int(part * (len(dates) - 1))]
+        at = F.lit(day)
+        valid = seats.filter((F.col("valid_from").isNull() | (F.col("valid_from") <= at))
+                             & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+        instant = datetime(day.year, day.month, day.day, 23, 59, 59, 999_999, tzinfo=timezone.utc)
+        full = changes.holdings_after_changes(spark, scale_dir("odd"), changes.parcels_as_of(spark, scale_dir("odd"), instant))
+    wanted = full.filter("seat_parcel_id is not null").select("holding_id", "seat_parish", "seat_parcel_id", "lat", "lon")
+    assert same(valid.select(*wanted.columns), wanted) and not wanted.isEmpty()
+
+
+def test_no_stay_is_split(seats):
+    a, b = seats.alias("a"), seats.alias("b")
+    keys = ["holding_id", "seat_parish", "seat_parcel_id", "lat", "lon"]
+    alike = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in keys]
+    assert a.join(b, [F.col("a.valid_to") == F.col("b.valid_from"), *alike]).isEmpty()
+    assert not seats.filter("valid_from is not null").isEmpty()
