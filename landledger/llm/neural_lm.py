@@ -263,7 +263,9 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     share = np.r_[classes.counts[:top], mass]
     share /= share.sum()
 
-    pairs = learn.mapInArrow(_pairs(classes), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = learn.mapInArrow(_pairs(classes), "pair long, n long").groupBy("pair").agg(
+        F.sum("n").alias("n")
+    ).checkpoint()  # both sides are made from it
     before, after = train(
         pairs.select(F.expr(f"pair div {classes.size}").alias("before"), (F.col("pair") % classes.size).alias("next"), "n"),
         share,
