@@ -281,14 +281,18 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
         _scored(classes, before, after, total, share, mass, float(np.log10(tokens + vocabulary + 1)), schema),
         f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, outside array<binary>",
     )
-    # The text's own sums stand on the first row of its words outside the head.
-    each = summed.select("*", F.posexplode_outer("outside").alias("at", "word")).drop("outside")
-    first = F.coalesce("at", F.lit(0)) == 0
+    # A text's own sums stand on the first row of its words outside the head.  Without such words
+    # the row gets a key of its own that matches no word, as words hold no white space.
+    own = F.struct("n_tokens", "n_known", "base_score", "score")
+    each = summed.select("doc_id", own.alias("own"), F.posexplode_outer("outside").alias("at", "word")).select(
+        "doc_id", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("own")).alias("own"),
+        F.coalesce("word", F.concat_ws(" ", F.lit(""), "doc_id").cast("binary")).alias("word"),
+    )
     seen = F.log10(F.coalesce("n", F.lit(0)) + 1)
     return each.join(counts, "word", "left").groupBy("doc_id").agg(
-        F.sum(F.when(first, F.col("n_tokens"))).alias("n_tokens"),
-        (F.sum(F.when(first, F.col("n_known"))) + F.count("n")).alias("n_known"),
+        F.sum("own.n_tokens").alias("n_tokens"),
+        (F.sum("own.n_known") + F.count("n")).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.sum(F.when(first, F.col("base_score"))) + F.sum(seen)).alias("base_score"),
-        (F.sum(F.when(first, F.col("score"))) + F.sum(seen)).alias("score"),
+        (F.sum("own.base_score") + F.sum(seen)).alias("base_score"),
+        (F.sum("own.score") + F.sum(seen)).alias("score"),
     )
