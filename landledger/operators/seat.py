@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from landledger.functions.numeric import EXACT
 from landledger.operators.rollup import holding_measures
+from landledger.operators.running import LARGE_GROUP, ranked
 
 BASELINE_COLUMNS = [
     "holding_id",
@@ -122,22 +123,20 @@ def candidate_order() -> Column:
     )
 
 
-def seat_candidates(rollup: DataFrame, dominant: DataFrame) -> DataFrame:
+def seat_candidates(rollup: DataFrame, dominant: DataFrame, large: int = LARGE_GROUP) -> DataFrame:
     """Parcels lying in their holding's seat parish, ranked for the seat choice.
 
     Ranked by eligible area descending, declared area descending with nulls
-    last, then key in code-point order.
+    last, then key in code-point order.  Several tasks rank a very large holding.
     """
-    cand = _candidates(rollup, dominant)
-    w = Window.partitionBy("holding_id").orderBy(
-        F.col("_eligible_dec").desc(),
-        F.col("_total_dec").desc_nulls_last(),
-        F.col("parcel_id").asc(),
+    cand = _candidates(rollup, dominant).select(
+        "holding_id", "parcel_id", "_eligible_dec", "_total_dec", "total_ha", "parcel_name", "lat", "lon"
     )
-    return cand.select(
+    order = [F.col("_eligible_dec").desc(), F.col("_total_dec").desc_nulls_last(), F.col("parcel_id").asc()]
+    return ranked(cand, "holding_id", order, large).select(
         "holding_id",
         "parcel_id",
-        F.row_number().over(w).alias("rank"),
+        "rank",
         F.col("_eligible_dec").cast("double").alias("eligible_ha"),
         "total_ha",
         "parcel_name",

@@ -118,3 +118,45 @@ def test_repartitioning_changes_nothing(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_golden_parishes_are_ranked(golden):
+    *_, rollup = golden
+    rows = S.holding_parish_rollup(rollup).select(
+        "holding_id", "rank", "parish", "eligible_ha", "total_ha", "n_parcels"
+    ).collect()
+    assert sorted(map(tuple, rows)) == [
+        (1, 1, "Norte", 2.5, 3.5, 2), (1, 2, "Sul", 2.0, 3.0, 1),
+        (2, 1, "Norte", 0.0, 1.0, 2), (2, 2, "Sul", 0.0, 1.0, 1),  # equal areas: by name
+        (3, 1, "Sul", 2.5, 3.0, 2),
+        (5, 1, "Norte", 1.0, 1.0, 1),
+        (6, 1, "Norte", 0.0, 0.0, 1),
+        (7, 1, "Sul", 1.0, 2.0, 2), (7, 2, "Norte", 1.0, 1.0, 1),  # equal eligible area
+    ]
+
+
+@pytest.mark.parametrize("large", [1, 1000])
+def test_golden_seat_candidates_are_ranked(golden, large):
+    *_, rollup = golden
+    rows = S.seat_candidates(rollup, S.dominant_parish(rollup), large).select("holding_id", "rank", "parcel_id").collect()
+    assert sorted(map(tuple, rows)) == [
+        (1, 1, "A2"), (1, 2, "A1"), (2, 1, "B10"), (2, 2, "B9"), (3, 1, "C1"), (3, 2, "C2"),
+        (5, 1, "E1"), (6, 1, "G1"), (7, 1, "J3"), (7, 2, "J2"),
+    ]
+
+
+def test_golden_steps_agree_with_the_baseline(golden):
+    *_, rollup = golden
+    dominant = S.dominant_parish(rollup)
+    assert {r[0]: tuple(r[1:]) for r in dominant.collect()} == {
+        h: row[9:13] for h, row in EXPECTED.items() if row[9]
+    }
+    seats = {r.holding_id: r for r in S.seat_parcel(rollup, dominant).collect()}
+    base = {r.holding_id: r for r in S.holdings_from_rollup(rollup).collect()}
+    assert set(seats) == {h for h, row in EXPECTED.items() if row[13]}
+    for holding, seat in seats.items():
+        found = (seat.seat_parcel_id, seat.seat_parcel_name, seat.seat_parcel_eligible_ha, seat.seat_parcel_total_ha)
+        assert found == EXPECTED[holding][13:]
+        assert (seat.lat, seat.lon) == (base[holding].lat, base[holding].lon)
+    totals = R.holding_totals(rollup).collect()
+    assert {r[0]: tuple(r[1:]) for r in totals} == {h: row[:9] for h, row in EXPECTED.items()}
