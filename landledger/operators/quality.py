@@ -288,7 +288,10 @@ def parcel_checks(parcels: DataFrame) -> DataFrame:
     combine) rather than counting over a window, so a hot key is not
     gathered in one task.
     """
-    keyed = parcels.withColumn("_k", strip_ws("parcel_ref"))
+    # Looked at before the join, so that a caller without need of outlines does not shuffle them.
+    keyed = parcels.withColumn("_k", strip_ws("parcel_ref")).withColumn(
+        "_no_outline", F.col("geom").isNull() | (F.size("geom") == 0)
+    )
     counts = (
         keyed.filter(F.col("_k").isNotNull())
         .groupBy("_k")
@@ -304,13 +307,13 @@ def parcel_checks(parcels: DataFrame) -> DataFrame:
         ("duplicate_key", F.col("_n").isNotNull()),
         ("no_holding", F.col("holder_tax_no").isNull()),
         ("bad_area", area.isNull() | F.isnan(area) | (area < 0)),
-        ("no_geometry", F.col("geom").isNull() | (F.size("geom") == 0)),
+        ("no_geometry", F.col("_no_outline")),
     ]
     reasons = F.filter(
         F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in checks]),
         lambda x: x.isNotNull(),
     )
-    return j.withColumn("reasons", reasons).drop("_k", "_n")
+    return j.withColumn("reasons", reasons).drop("_k", "_n", "_no_outline")
 
 
 def parcel_quarantine(parcels: DataFrame) -> DataFrame:

@@ -44,6 +44,13 @@ def test_jobs_without_a_seat_point_read_no_outlines(spark, job):
     assert "parcel_ref" in plan and "geom" not in plan
 
 
+def test_quarantine_passes_no_outlines_on(spark):
+    plan = D.parcel_quarantine(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    above_scan = [line for line in plan.splitlines() if "Relation" not in line]
+    passed_on = [re.sub(r"(isnull|size)\(geom#\d+", "", line) for line in above_scan]  # without tests of the outline
+    assert "Join" in plan and not any("geom#" in line for line in passed_on), plan
+
+
 def test_no_job_runs_while_the_delta_is_planned(spark):
     plan = _plan(CH.holdings_delta(spark, scale_dir("sf0.001")))
     assert "ExistingRDD" not in plan
