@@ -7,10 +7,13 @@ than such a pair can spoil: in one group at most one part differs, and the subse
 the remaining parts has the same content in both sets.  A signature is the hash of such
 a subset.  Documents that share a signature are compared by their complete sets.
 
-The pairs of a signature are not listed.  First each document meets the one before it.
-Where a signature's documents still belong to different components afterwards, clusters
-of such documents are compared in blocks, as products of incidence matrices, which put
-out one link for each document that joins a component.
+Neither the pairs of a signature nor the sets of its documents are listed.  First each
+document meets the one before it.  A sketch of each set, counts of its elements by hash,
+bounds what two sets can have in common, and only documents that can be similar by their
+sketches are compared by their complete sets.  Where a signature's documents still belong
+to different clusters of such documents, the sketches of all of them are compared.  Clusters
+whose sets are not all linked yet are compared in blocks, as products of incidence matrices,
+which put out one link for each document that joins a component.
 """
 
 from __future__ import annotations
@@ -37,6 +40,10 @@ PARTS = 2
 BLOCK_SETS = 1 << 11
 BLOCK_ELEMENTS = 1 << 16
 COLUMNS = 1 << 10
+#: Counts in the sketch of a set, texts whose signatures are packed at once, and signatures that meet in one task.
+SKETCH = 256
+PACKED_TEXTS = 1 << 12
+MET_SIGNATURES = 1 << 22
 
 
 def _mix(z: np.ndarray) -> np.ndarray:
@@ -118,63 +125,131 @@ def _node(elements: np.ndarray) -> int:
 Batches = Iterator[pa.RecordBatch]
 
 
+def _sketch(elements: np.ndarray) -> bytes:
+    """Numbers of elements by hash; two sketches differ in no more than their sets do."""
+    return np.minimum(np.bincount((_mix(elements) % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH), 255).astype(np.uint8).tobytes()
+
+
 def _sizes(words: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             sets = [shingles(t, words) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_node, sets), pa.int64())],
-                ["doc_id", "n_shingles", "node"],
+                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_node, sets), pa.int64()),
+                 pa.array(map(_sketch, sets), pa.binary())],
+                ["doc_id", "n_shingles", "node", "sketch"],
             )
 
     return run
 
 
-def _chain(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First node of each key, and pairs of neighbouring nodes under a key."""
+def _signed(words: int, similarity: float, buckets: int) -> Callable[[Batches], Batches]:
+    """Signatures of some texts by ``bucket``: half of each signature, the place of its node, and the nodes.
+
+    Packed like this a signature takes 6 bytes and not a row.  Two that agree in their bucket
+    and half only cost a comparison.
+    """
+
+    def run(batches: Batches) -> Batches:
+        for texts in (b.slice(i, PACKED_TEXTS).column("text") for b in batches for i in range(0, len(b), PACKED_TEXTS)):
+            sets = {_node(s): s for s in (shingles(t, words) for t in texts.to_pylist())}
+            signed = [signatures(s, similarity) for s in sets.values()]
+            nodes = np.fromiter(sets, np.int64, len(sets))
+            owner = np.repeat(np.arange(len(sets)), list(map(len, signed)))
+            keys = np.concatenate([*signed, np.empty(0, np.uint64)])
+            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            found = []
+            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(keys) else []:
+                own, place = np.unique(owner[part], return_inverse=True)
+                half = (keys[part] >> np.uint64(32)).astype(np.uint32)
+                found.append((int(bucket[part[0]]), half.tobytes(), place.astype(np.uint16).tobytes(), nodes[own].tobytes()))
+            columns = list(zip(*found)) or [()] * 4
+            kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["bucket", "keys", "places", "nodes"])
+
+    return run
+
+
+def _met(rows: pa.Table) -> pa.Table:
+    """``met, node, before`` for nodes that share a signature of a bucket, each with the one before it.
+
+    ``met`` is the same number wherever the same nodes share a signature.
+    """
+    packed = zip(*(rows.column(c).to_pylist() for c in ("keys", "places", "nodes")))
+    parts = [(np.frombuffer(k, np.uint32), np.frombuffer(n, np.int64)[np.frombuffer(p, np.uint16)]) for k, p, n in packed]
+    keys, nodes = map(np.concatenate, zip(*parts))
     order = np.lexsort((nodes, keys))
     keys, nodes = keys[order], nodes[order]
+    fresh = np.r_[True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])]  # equal texts are one node
+    keys, nodes = keys[fresh], nodes[fresh]
     same = keys[1:] == keys[:-1]
-    heads = np.r_[True, ~same] if len(keys) else np.empty(0, bool)
-    linked = same & (nodes[1:] != nodes[:-1])
-    return keys[heads], nodes[heads], nodes[:-1][linked], nodes[1:][linked]
+    shared = np.r_[False, same] | np.r_[same, False]
+    keys, nodes, first = keys[shared], nodes[shared], ~np.r_[False, same][shared]
+    starts = np.flatnonzero(first)
+    if len(starts):
+        met = _mix(np.add.reduceat(_mix(nodes.astype(np.uint64)), starts)).astype(np.int64)
+        chosen = np.zeros(len(starts), bool)
+        chosen[np.unique(met, return_index=True)[1]] = True
+        counts = np.diff(np.r_[starts, len(nodes)])
+        kept, met = np.repeat(chosen, counts), np.repeat(met, counts)
+        before = pa.array(np.r_[0, nodes[:-1]][kept], mask=first[kept])
+        nodes, met = nodes[kept], met[kept]
+    else:
+        met, before = nodes, pa.array([], pa.int64())
+    return pa.table({"met": pa.array(met), "node": pa.array(nodes), "before": before})
+
+
+def _sets(words: int) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            # Another text under a repeated id is not the one that was chosen.
+            wanted = zip(batch.column("node").to_pylist(), batch.column("text").to_pylist())
+            found = {n: s for n, s in ((n, shingles(t, words)) for n, t in wanted) if _node(s) == n}
+            elements = pa.array([s.astype(np.int64) for s in found.values()], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), elements], ["node", "elements"])
+
+    return run
+
+
+def _can_link(sizes: np.ndarray, apart: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether sets of so many elements together can be similar when their sketches are so far apart."""
+    both = (sizes - apart) // 2
+    return 1000 * both >= round(similarity * 1000) * (sizes - both)
+
 
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (np.maximum(a, b) - np.minimum(a, b)).sum(-1, dtype=np.int64)
 
-def _signed(words: int, similarity: float) -> Callable[[Batches], Batches]:
-    """Rows ``signature, node, other``: a signature's first node in the batch, or a pair of its nodes."""
+
+def _near(similarity: float) -> Callable[[Batches], Batches]:
+    """The pairs ``a, b`` whose sketches allow the similarity."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            sets = {_node(s): s for s in (shingles(t, words) for t in batch.column("text").to_pylist())}
-            signed = [signatures(s, similarity) for s in sets.values()]
-            nodes = np.repeat(np.fromiter(sets, np.int64, len(sets)), list(map(len, signed)))
-            keys = np.concatenate([*signed, np.empty(0, np.uint64)]).astype(np.int64)
-            keys, heads, a, b = _chain(keys, nodes)
-            pairs = np.unique(np.stack([a, b]), axis=1)
-            blank = pa.nulls(len(keys), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(heads), blank], ["signature", "node", "other"]
-            )
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(pairs.shape[1], pa.int64()), pa.array(pairs[0]), pa.array(pairs[1])],
-                ["signature", "node", "other"],
-            )
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH) for c in ("sketch_a", "sketch_b"))
+            near = pa.array(_can_link(batch.column("sizes").to_numpy(), _apart(a, b), similarity))
+            yield batch.select(["a", "b"]).filter(near)
 
     return run
 
 
-def _sets(words: int, similarity: float) -> Callable[[Batches], Batches]:
+def _near_within(similarity: float) -> Callable[[Batches], Batches]:
+    """Links between members of different clusters whose sketches allow the similarity, as few as join them."""
+
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            # Another text under a repeated id is not the one that was chosen.
-            wanted = zip(batch.column("node").to_pylist(), batch.column("text").to_pylist())
-            found = {n: s for n, s in ((n, shingles(t, words)) for n, t in wanted) if _node(s) == n}
-            sets = list(found.values())
-            longs = lambda arrays: pa.array([a.astype(np.int64) for a in arrays], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.int64()), longs(sets), longs([signatures(s, similarity) for s in sets])],
-                ["node", "elements", "signatures"],
-            )
+            links = []
+            for members in batch.column("members"):
+                nodes, sizes, clusters = (members.values.field(c).to_numpy() for c in ("node", "n_shingles", "component"))
+                sketches = np.frombuffer(b"".join(members.values.field("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+                linked = np.zeros((len(nodes), len(nodes)), bool)
+                for i in range(1, len(nodes)):
+                    near = _can_link(sizes[:i] + sizes[i], _apart(sketches[:i], sketches[i]), similarity)
+                    linked[i, :i] = linked[:i, i] = near & (clusters[:i] != clusters[i])
+                links += _joined(linked, nodes)
+            a, b = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return run
 
@@ -190,6 +265,19 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     ).select("a", "b")
 
 
+def _joined(linked: np.ndarray, nodes: np.ndarray) -> list[tuple[int, int]]:
+    """One link for each node but the first of a component of the matrix ``linked``."""
+    open_rows, links = linked.any(0), []
+    for start in np.flatnonzero(open_rows):
+        front = [start] if open_rows[start] else []
+        open_rows[start] = False
+        while len(front):
+            front = np.flatnonzero(linked[front].any(0) & open_rows)
+            open_rows[front] = False
+            links += [(nodes[start], nodes[i]) for i in front]
+    return links
+
+
 def _forest(similarity: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Links that join the similar sets of a block, one for each set but the first of a component."""
 
@@ -208,15 +296,7 @@ def _forest(similarity: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
             held[owner[at], element[at] - low] = 1
             both += held @ held.T
         linked = 1000 * both >= round(similarity * 1000) * (sizes[:, None] + sizes - both)
-        nodes, open_rows, links = rows["node"].to_numpy(), np.ones(len(rows), bool), []
-        for start in range(len(rows)):
-            front = [start] if open_rows[start] else []
-            open_rows[start] = False
-            while front:
-                reached = np.flatnonzero(linked[front].any(0) & open_rows)
-                open_rows[reached] = False
-                links += [(nodes[start], nodes[i]) for i in reached]
-                front = reached.tolist()
+        links = _joined(linked, rows["node"].to_numpy())
         return pd.DataFrame(links, columns=["a", "b"])
 
     return run
@@ -242,6 +322,25 @@ def _links_within(sets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _near_between(met: DataFrame, known: DataFrame, clusters: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` by sketches between the clusters of three or more nodes that share a signature.
+
+    Very many such nodes are cut into blocks, and every two blocks meet in a row of their own.
+    """
+    members = met.select("met", "node").join(clusters, "node")
+    split = members.groupBy("met").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
+    ).filter("low < high and n > 2").select("met", F.ceil(F.col("n") / BLOCK_SETS).alias("shares"))
+    return (
+        members.join(split, "met").join(known.select("node", "n_shingles", "sketch"), "node")
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("shares")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+        .groupBy("met", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .agg(F.collect_list(F.struct("node", "n_shingles", "component", "sketch")).alias("members"))
+        .select("members").mapInArrow(_near_within(similarity), "a long, b long").distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id, text``).
 
@@ -253,37 +352,41 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = texts.mapInArrow(_sizes(words), f"doc_id {kind}, n_shingles long, node long").checkpoint()
-
-    signed = texts.select("text").mapInArrow(
-        _signed(words, similarity), "signature long, node long, other long"
-    )
-    by_signature = Window.partitionBy("signature").orderBy("node")
-    # One exchange for both kinds of rows: a pair has no signature and spreads by its nodes.
-    key = F.coalesce("signature", F.xxhash64("node", "other"))
-    met = signed.select(key.alias("signature"), "node", "other").withColumn(
-        "other", F.coalesce("other", F.lag("node").over(by_signature))
-    ).filter("other is not null and other != node")
-    pairs = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct().checkpoint()
-
-    active = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(active, "node")
+    rows = texts.mapInArrow(_sizes(words), f"doc_id {kind}, n_shingles long, node long, sketch binary").checkpoint()
+
+    # A set has about as many signatures as elements, or fewer.
+    buckets = (rows.agg(F.sum("n_shingles")).first()[0] or 0) // MET_SIGNATURES + 1
+    met = texts.select("text").mapInArrow(
+        _signed(words, similarity, buckets), "bucket long, keys binary, places binary, nodes binary"
+    ).groupBy("bucket").applyInArrow(_met, "met long, node long, before long").distinct().checkpoint()
+    known = rows.groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+    ).join(met.select("node").distinct(), "node").checkpoint()
+
+    side = lambda c: known.select(F.col("node").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+    near = met.filter("before is not null").select(F.col("before").alias("a"), F.col("node").alias("b")).distinct().join(
+        side("a"), "a").join(side("b"), "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("sizes"), "sketch_a", "sketch_b"
+    ).mapInArrow(_near(similarity), "a long, b long").checkpoint()
+    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    clusters = connected_components(near, known.select("node")).checkpoint()
+    more = _near_between(met, known, clusters, similarity).checkpoint()
+    if not more.isEmpty():
+        near_all = near.unionByName(more)
+        clusters = connected_components(near_all, ends(near_all)).checkpoint()
+
+    chosen = known.select("node", "doc_id").join(ends(near.unionByName(more)).distinct(), "node")
     sets = texts.join(chosen, "doc_id").select("node", "text").mapInArrow(
-        _sets(words, similarity), "node long, elements array<long>, signatures array<long>"
-    ).checkpoint()
-    links = _similar(pairs, sets, similarity).checkpoint()
+        _sets(words), "node long, elements array<long>").checkpoint()
+    links = _similar(near, sets, similarity).checkpoint()
     labels = connected_components(links, sets.select("node")).checkpoint()
 
-    # Signatures of three documents or more that are still in different components.
-    members = sets.select("node", F.explode("signatures").alias("signature"))
-    split = members.join(labels, "node").groupBy("signature").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.count("*").alias("n"), F.min("node").alias("first"),
-    ).filter("low < high and n > 2").select("signature", "first")
-    met = members.join(split, "signature").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct().checkpoint()
-    if not met.isEmpty():
-        clusters = connected_components(met, met.select(F.explode(F.array("a", "b")).alias("node")))
-        links = links.unionByName(_links_within(sets.join(clusters, "node"), similarity))
+    # Clusters whose sets are still in different components.
+    split = clusters.join(labels.withColumnRenamed("component", "label"), "node").groupBy("component").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")
+    ).filter("low < high and n > 2").select("component")
+    apart = clusters.join(split, "component").checkpoint()
+    if not apart.isEmpty():
+        links = links.unionByName(_links_within(sets.join(apart, "node"), similarity))
         labels = connected_components(links, sets.select("node"))
 
     group = F.when(F.col("n_shingles") == 0, None).otherwise(F.coalesce("component", "node"))

@@ -1,6 +1,9 @@
 """Exact and near duplicates and nearest vectors against brute force."""
 
 import itertools
+import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from landledger.llm import exact_dedup, knn, near_dups
+from landledger.session import checkpoint_dir
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -126,3 +130,29 @@ def test_top_k_of_few_or_no_rows(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, vector array<double>")
     assert [r["vec_id"] for r in knn.top_k(df, F.col("vec_id") == 0).collect()] == [1]
     assert knn.top_k(df.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_texts_that_only_share_a_passage_are_not_gathered(spark):
+    draw = random.Random(5)
+    words = lambda n: " ".join(f"{draw.randrange(10**6):06d}" for _ in range(n))
+    passage = words(80)
+    texts = [f"{words(160)} {passage} {words(160)}" for _ in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts), (200, texts[7] + " more")], "doc_id long, text string")
+    checkpoint_dir(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    written = lambda: sum(f.stat().st_size for f in folder.rglob("part-*"))
+    before = written()
+    found = {r["doc_id"]: r["component_id"] for r in near_dups.near_duplicates(docs, 5, 0.8).collect()}
+    assert found == {i: i for i in range(200)} | {200: 7}
+    assert written() - before < sum(map(len, texts))
+
+
+def test_sketches_never_hide_a_similar_pair():
+    draw = np.random.default_rng(3)
+    for size in (3, 40, 700, 90_000):
+        whole = draw.integers(0, 1 << 63, size, np.uint64)
+        for kept in (0.5, 0.79, 0.8, 0.81, 1.0):
+            part = whole[: int(np.ceil(size * kept))]
+            a, b = (np.frombuffer(near_dups._sketch(s), np.uint8) for s in (whole, part))
+            similar = 1000 * len(part) >= 800 * size
+            assert near_dups._can_link(np.array([size + len(part)]), near_dups._apart(a, b)[None], 0.8)[0] or not similar
