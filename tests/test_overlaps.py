@@ -99,6 +99,14 @@ def test_farms_are_linked_by_tax_number_then_land(spark):
         ("d", None, "none", None, False), ("e", None, "none", None, False)]
 
 
+def test_crosswalk_compares_no_parcels_with_each_other(spark, monkeypatch):
+    compared, all_of = [], overlaps.candidate_pairs
+    monkeypatch.setattr(overlaps, "candidate_pairs", lambda *args: compared.append(all_of(*args)) or compared[-1])
+    jobs.farm_holding_crosswalk(spark, scale_dir("odd"))
+    (pairs,) = compared
+    assert {tuple(r) for r in pairs.select("a.source", "b.source").distinct().collect()} == {("field", "parcels")}
+
+
 def test_crosswalk_of_the_odd_tables_names_every_farm_once(spark):
     rows = jobs.farm_holding_crosswalk(spark, scale_dir("odd"))
     farms = inputs.field_plots(spark, scale_dir("odd")).select("farm_code").distinct().count()
