@@ -36,6 +36,22 @@ def all_pairs(rows):
     return found
 
 
+def test_common_areas_of_many_pairs_equal_those_of_each(monkeypatch):
+    draw = np.random.default_rng(8)
+    corners = lambda n: [[[*map(list, draw.integers(0, 30, (n, 2)) + [-50_000.0, 200_000.0])]]]  # rings that cross themselves
+    holed = [box(-49_990, 200_000, -49_970, 200_020)[0] + box(-49_985, 200_005, -49_980, 200_010)[0]]
+    drawn = [regions.edges(g) for g in [*(corners(n) for n in (3, 4, 5, 8, 13, 40) for _ in range(4)), holed, []]]
+    first, second = zip(*itertools.product(drawn, repeat=2))
+    expected = [regions.covered_area(a, [b]) for a, b in zip(first, second)]
+    for most in (regions.MOST_EDGES, 10):
+        monkeypatch.setattr(regions, "MOST_EDGES", most)
+        sided = zip(*itertools.product(map(regions.sided_edges, drawn), repeat=2))
+        sided = list(map(list, sided))
+        assert regions.common_areas(*sided) == pytest.approx(expected, abs=1e-6)
+    monkeypatch.setattr(regions, "EDGE_PAIRS", 100)
+    assert regions.common_areas(*sided) == pytest.approx(expected, abs=1e-6)
+
+
 def test_pairs_equal_all_pairs_of_the_odd_tables(spark):
     folder = scale_dir("odd")
     rows = [("parcels", r["object_id"], r["geom"]) for r in inputs.parcels(spark, folder).collect() if r["geom"]]
