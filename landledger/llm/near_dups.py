@@ -40,8 +40,12 @@ PARTS = 2
 BLOCK_SETS = 1 << 11
 BLOCK_ELEMENTS = 1 << 16
 COLUMNS = 1 << 10
-#: Counts in the sketch of a set, texts whose signatures are packed at once, and signatures that meet in one task.
+#: Counts in the sketch of a small set, and elements for each from which on there are twice as many.
 SKETCH = 256
+COUNTED = 8
+#: Slots of 64 bits in the filter of documents whose texts are read again.
+SLOTS = 1 << 18
+#: Texts whose signatures are packed at once, and signatures that meet in one task.
 PACKED_TEXTS = 1 << 12
 MET_SIGNATURES = 1 << 22
 
@@ -126,8 +130,31 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def _sketch(elements: np.ndarray) -> bytes:
-    """Numbers of elements by hash; two sketches differ in no more than their sets do."""
-    return np.minimum(np.bincount((_mix(elements) % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH), 255).astype(np.uint8).tobytes()
+    """Numbers of elements by hash; two sketches differ in no more than their sets do.
+
+    Large sets have more counts, as the counts of any two such sets would be nearly equal.
+    """
+    bins = SKETCH
+    while len(elements) > COUNTED * bins:
+        bins *= 2
+    return np.minimum(np.bincount((_mix(elements) % np.uint64(bins)).astype(np.int64), minlength=bins), 255).astype(np.uint8).tobytes()
+
+
+def _fold(counts: np.ndarray, bins: int) -> np.ndarray:
+    """The sketches that the same sets have with only ``bins`` counts."""
+    if counts.shape[-1] == bins:
+        return counts
+    return np.minimum(counts.reshape(*counts.shape[:-1], -1, bins).sum(-2), 255).astype(np.uint8)
+
+
+def _folded(sketches: list[bytes], bins: int) -> np.ndarray:
+    """Sketches of ``bins`` counts or more as rows of ``bins`` counts."""
+    lengths = np.fromiter(map(len, sketches), np.int64, len(sketches))
+    found = np.empty((len(sketches), bins), np.uint8)
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        found[at] = _fold(np.frombuffer(b"".join([sketches[i] for i in at]), np.uint8).reshape(-1, length), bins)
+    return found
 
 
 def _sizes(words: int) -> Callable[[Batches], Batches]:
@@ -219,6 +246,8 @@ def _can_link(sizes: np.ndarray, apart: np.ndarray, similarity: float) -> np.nda
 
 
 def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    bins = min(a.shape[-1], b.shape[-1])
+    a, b = _fold(a, bins), _fold(b, bins)
     return (np.maximum(a, b) - np.minimum(a, b)).sum(-1, dtype=np.int64)
 
 
@@ -227,9 +256,13 @@ def _near(similarity: float) -> Callable[[Batches], Batches]:
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH) for c in ("sketch_a", "sketch_b"))
-            near = pa.array(_can_link(batch.column("sizes").to_numpy(), _apart(a, b), similarity))
-            yield batch.select(["a", "b"]).filter(near)
+            a, b = (batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b"))
+            bins = np.fromiter((min(len(i), len(j)) for i, j in zip(a, b)), np.int64, len(a))
+            apart = np.zeros(len(a), np.int64)
+            for n in np.unique(bins):
+                at = np.flatnonzero(bins == n)
+                apart[at] = _apart(*(_folded([side[i] for i in at], n) for side in (a, b)))
+            yield batch.select(["a", "b"]).filter(pa.array(_can_link(batch.column("sizes").to_numpy(), apart, similarity)))
 
     return run
 
@@ -242,11 +275,17 @@ def _near_within(similarity: float) -> Callable[[Batches], Batches]:
             links = []
             for members in batch.column("members"):
                 nodes, sizes, clusters = (members.values.field(c).to_numpy() for c in ("node", "n_shingles", "component"))
-                sketches = np.frombuffer(b"".join(members.values.field("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+                sketches = members.values.field("sketch").to_pylist()
+                bins = np.fromiter(map(len, sketches), np.int64, len(sketches))
+                order = np.argsort(-bins, kind="stable")  # each set meets those with as many counts or more
+                nodes, sizes, clusters, bins = nodes[order], sizes[order], clusters[order], bins[order]
                 linked = np.zeros((len(nodes), len(nodes)), bool)
-                for i in range(1, len(nodes)):
-                    near = _can_link(sizes[:i] + sizes[i], _apart(sketches[:i], sketches[i]), similarity)
-                    linked[i, :i] = linked[:i, i] = near & (clusters[:i] != clusters[i])
+                for n in np.unique(bins):
+                    own = np.flatnonzero(bins == n)
+                    counts = _folded([sketches[i] for i in order[: own[-1] + 1]], n)
+                    for i in own:
+                        near = _can_link(sizes[:i] + sizes[i], _apart(counts[:i], counts[i]), similarity)
+                        linked[i, :i] = linked[:i, i] = near & (clusters[:i] != clusters[i])
                 links += _joined(linked, nodes)
             a, b = zip(*links) if links else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -318,10 +357,24 @@ def _links_within(sets: DataFrame, similarity: float) -> DataFrame:
         .select("component", "node", "elements", share.alias("own"), F.explode(F.array(band, band - 1)).alias("band"), "shares")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
         .select("component", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "elements")
+        .repartition("component", "band", "i", "j")  # or one task has all blocks of a cluster
         .groupBy("component", "band", "i", "j").applyInPandas(_forest(similarity), "a long, b long")
     )
 
 
+def _likely(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``doc_id`` is not among the chosen ones.
+
+    Each chosen id sets one bit of a filter, whose size is bounded, so that the texts need
+    not be shuffled to find out.
+    """
+    spread = F.xxhash64("doc_id")
+    slot, bit = F.pmod(spread, F.lit(SLOTS)), F.pmod(F.floor(spread / SLOTS), F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = chosen.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_bits"))
+    return texts.join(F.broadcast(bits), slot == F.col("_slot")).filter(F.col("_bits").bitwiseAND(mask) != 0).select(*texts.columns)
+
+
 def _near_between(met: DataFrame, known: DataFrame, clusters: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` by sketches between the clusters of three or more nodes that share a signature.
 
@@ -375,7 +428,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         clusters = connected_components(near_all, ends(near_all)).checkpoint()
 
     chosen = known.select("node", "doc_id").join(ends(near.unionByName(more)).distinct(), "node")
-    sets = texts.join(chosen, "doc_id").select("node", "text").mapInArrow(
+    chosen = chosen.checkpoint()
+    sets = _likely(texts, chosen).join(chosen, "doc_id").select("node", "text").mapInArrow(
         _sets(words), "node long, elements array<long>").checkpoint()
     links = _similar(near, sets, similarity).checkpoint()
     labels = connected_components(links, sets.select("node")).checkpoint()

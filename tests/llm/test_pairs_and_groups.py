@@ -147,6 +147,13 @@ def test_texts_that_only_share_a_passage_are_not_gathered(spark):
     assert written() - before < sum(map(len, texts))
 
 
+def test_sketches_tell_large_sets_apart():
+    draw = np.random.default_rng(6)
+    for size in (300, 8_000, 60_000):
+        a, b = (np.frombuffer(near_dups._sketch(draw.integers(0, 1 << 63, size, np.uint64)), np.uint8) for _ in range(2))
+        assert not near_dups._can_link(np.array([2 * size]), near_dups._apart(a, b)[None], 0.8)[0]
+
+
 def test_sketches_never_hide_a_similar_pair():
     draw = np.random.default_rng(3)
     for size in (3, 40, 700, 90_000):
