@@ -4,7 +4,8 @@ Implements the alternating large-star / small-star algorithm of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014).  Each round
 is one aggregation (minimum neighbour per node) and one join; the number of
 rounds grows with the logarithm of the component size, not with chain length.
-The edge set is checkpointed every round to keep the lineage short.
+The edge set is checkpointed every round to keep the lineage short.  Both stars keep
+their edges in order, the larger end first.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 from landledger.session import checkpoint_dir
 
+#: Edges for each task of a round, once there are more than the cluster's cores share.
+TASK_EDGES = 1 << 18
+
 
 def _directed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -21,7 +25,7 @@ def _directed(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     d = _directed(edges)
     m = d.groupBy("u").agg(F.min("v").alias("mv")).select(
         "u", F.least(F.col("u"), F.col("mv")).alias("m")
@@ -29,16 +33,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     out = d.filter(F.col("v") > F.col("u")).join(m, "u").select(
         F.col("v").alias("a"), F.col("m").alias("b")
     )
-    return out.filter(F.col("a") != F.col("b")).distinct()
+    return out.coalesce(tasks).distinct().coalesce(tasks)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    d = _directed(edges).filter(F.col("v") < F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
-    nbrs = d.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    own = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    out = nbrs.unionByName(own)
-    return out.filter(F.col("a") != F.col("b")).distinct()
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
+    m = edges.groupBy("a").agg(F.min("b").alias("m"))
+    nbrs = edges.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b")
+    return nbrs.unionByName(m.withColumnRenamed("m", "b")).coalesce(tasks).distinct().coalesce(tasks)
 
 
 def _canon(edges: DataFrame) -> DataFrame:
@@ -63,11 +64,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
     cur, before = _canon(edges).checkpoint(), None
     while (now := _digest(cur)) != before:
-        before, cur = now, _canon(_small_star(_large_star(cur))).checkpoint()
-    # In the converged graph every node is linked to its component's minimum.
-    label = _directed(cur).groupBy("u").agg(F.min("v").alias("mv")).select(
-        F.col("u").alias("node"), F.least(F.col("u"), F.col("mv")).alias("component")
-    )
+        # A shuffle leaves files for each of its tasks, which few edges do not need.
+        tasks = max(spark.sparkContext.defaultParallelism, now[0] // TASK_EDGES + 1)
+        before, cur = now, _small_star(_large_star(cur.coalesce(tasks), tasks), tasks).checkpoint()
+    # In the converged graph every node is linked to its component's minimum, and to nothing else.
+    label = cur.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.select("node").distinct().join(label, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
     )

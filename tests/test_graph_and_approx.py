@@ -2,6 +2,8 @@
 
 import math
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from landledger.operators.graph import connected_components
 from landledger.plans import baseline as B
 from landledger.plans import integration as IN
 from landledger.plans import territory as T
+from landledger.session import checkpoint_dir
 from tests.conftest import scale_dir
 
 
@@ -56,6 +59,25 @@ def test_identity_clusters_match_union_find(spark, folder):
     assert got == _brute_clusters(rows)
 
 
+def test_few_edges_take_few_tasks(spark):
+    checkpoint_dir(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    cores, before = spark.sparkContext.defaultParallelism, set(folder.glob("rdd-*"))
+    settings = {"spark.sql.shuffle.partitions": str(8 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        edges = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+        found = connected_components(edges, spark.range(41).withColumnRenamed("id", "node"))
+        assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(41)}
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    parts = [len(list(rdd.glob("part-*"))) for rdd in set(folder.glob("rdd-*")) - before]
+    assert len(parts) > 2 and sum(n > cores for n in parts) <= 1  # the given edges, and then each round
+
+
 def test_long_chain_is_one_component(spark):
     # A made-up path graph 0-1-2-...-199: one component labelled "n000".
     edges = spark.createDataFrame([(f"n{i:03d}", f"n{i + 1:03d}") for i in range(199)], "a string, b string")
