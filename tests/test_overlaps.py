@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,33 @@ def test_common_areas_of_many_pairs_equal_those_of_each(monkeypatch):
     assert regions.common_areas(*sided) == pytest.approx(expected, abs=1e-6)
 
 
+def test_dissolved_outlines_are_the_land_inside_any_of_them():
+    draw = np.random.default_rng(5)
+    shapes = [[[[*map(list, draw.integers(0, 30, (n, 2)).astype(float))]]] for n in (3, 4, 5, 8, 13, 40) for _ in range(6)]
+    shapes += [box(0, 0, 9, 9)[:1] + box(9, 0, 20, 9), [box(0, 0, 20, 20)[0] + box(5, 5, 9, 9)[0]], [], None, [[]]]
+    drawn = pa.array(shapes, pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))
+    sided, row = regions.sided_edges_of_all(drawn)
+    assert regions.areas(sided, row, len(shapes)) == pytest.approx([regions.area(regions.edges(s)) for s in shapes], abs=1e-6)
+    for _ in range(40):
+        some, first = draw.integers(0, len(shapes), draw.integers(1, 15)), draw.integers(0, len(shapes))
+        land = regions.dissolved(np.concatenate([sided[row == k] for k in some]))
+        expected = regions.covered_area(regions.edges(shapes[first]), [regions.edges(shapes[k]) for k in some])
+        assert regions.common_areas([sided[row == first]], [land]) == pytest.approx([expected], abs=1e-4)
+
+
+def test_crowded_land_leaves_one_border():
+    draw = np.random.default_rng(6)
+    corners = draw.integers(0, 90, (3_000, 2))
+    covered = np.zeros((100, 100), bool)
+    for x, y in corners:
+        covered[x : x + 10, y : y + 10] = True
+    bags = [regions.sided_edges(regions.edges(box(x, y, x + 10, y + 10))).tobytes() for x, y in corners]
+    batch = pa.RecordBatch.from_pydict({"tx": [0] * len(bags), "ty": [0] * len(bags), "edges": bags})
+    (found,) = overlaps._dissolved(iter([batch]))
+    land = np.frombuffer(found.column("edges")[0].as_py()).reshape(-1, 5)
+    assert len(land) < 50 and regions.areas(land, np.zeros(len(land), int), 1) == pytest.approx([covered.sum()])
+
+
 def test_pairs_equal_all_pairs_of_the_odd_tables(spark):
     folder = scale_dir("odd")
     rows = [("parcels", r["object_id"], r["geom"]) for r in inputs.parcels(spark, folder).collect() if r["geom"]]
