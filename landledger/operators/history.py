@@ -150,16 +150,12 @@ def territory_history(rollup: DataFrame, patches: DataFrame, changes: DataFrame)
     )
 
 
-#: Days are numbered from 1 at the feed's first change; 0 is the state before it.  2 ** LEVELS days fit.
-LEVELS = 16
-
-
 def _day(instant: Column) -> Column:
     """Days since 1970 of an instant in UTC, whatever the session's time zone."""
     return F.floor(F.unix_seconds(instant) / 86_400).cast("int")
 
 
-def _blocks(start: Column, stop: Column) -> Column:
+def _blocks(start: Column, stop: Column, levels: int) -> Column:
     """The days from ``start`` up to ``stop`` as few blocks: block ``n`` of level ``k`` has days ``n * 2**k`` on.
 
     Each day lies in exactly one of them, and no level gives more than two.
@@ -172,7 +168,7 @@ def _blocks(start: Column, stop: Column) -> Column:
             F.when((low < high) & (high % 2 == 1), F.struct(k.alias("level"), (high - 1).alias("block"))),
         )
 
-    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(LEVELS)), of)))
+    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), of)))
 
 
 def holding_seat_history(rollup: DataFrame, parcels: DataFrame, patches: DataFrame, changes: DataFrame) -> DataFrame:
@@ -187,7 +183,9 @@ def holding_seat_history(rollup: DataFrame, parcels: DataFrame, patches: DataFra
     ``valid_from`` is null for seats from before the feed, ``valid_to`` for those that last.
     Days on which a holding has no parcel in a parish have no row.
     """
-    first = changes.agg(_day(F.min("changed_at")).alias("first")).select("first").scalar()
+    first, last = changes.agg(_day(F.min("changed_at")), _day(F.max("changed_at"))).first()
+    # Days are numbered from 1 at the feed's first change; 0 is the state before it.  2 ** levels is after the last.
+    first, levels = (0, 0) if first is None else (first, (last - first + 1).bit_length())
     points = parcels.filter("parcel_id is not null").groupBy("parcel_id").agg(
         F.min_by(F.struct("lat", "lon"), F.col("object_id")).alias("_own"))
     is_later = F.col("valid_from").isNotNull()
@@ -196,22 +194,22 @@ def holding_seat_history(rollup: DataFrame, parcels: DataFrame, patches: DataFra
     ).join(points, "parcel_id", "left").select(
         "holding_id", "parish", "parcel_id", "_eligible_dec", "_total_dec",
         *[F.when(is_later, F.col(f"_own.{c}")).otherwise(F.col(c)).alias(c) for c in ("lat", "lon")],
-        F.when(is_later, _day(F.col("valid_from")) - first + 1).otherwise(0).alias("_from"),
-        F.coalesce(_day(F.col("valid_to")) - first + 1, F.lit(1 << LEVELS)).alias("_to"),
+        F.when(is_later, _day(F.col("valid_from")) - (first - 1)).otherwise(0).alias("_from"),
+        F.coalesce(_day(F.col("valid_to")) - (first - 1), F.lit(1 << levels)).alias("_to"),
     ).filter("_from < _to")
 
     order = candidate_order()
     best = {"parcel": F.min(order)} | {
         c: F.min(F.when(F.col(c).isNotNull(), F.struct(order.alias("order"), F.col(c).alias("value")))) for c in ("lat", "lon")}
-    by_block = held.select("*", F.inline(_blocks(F.col("_from"), F.col("_to")))).groupBy(
+    by_block = held.select("*", F.inline(_blocks(F.col("_from"), F.col("_to"), levels))).groupBy(
         "holding_id", "level", "block", "parish"
     ).agg(
         F.sum("_eligible_dec").alias("_e"), F.sum(F.coalesce("_total_dec", F.lit(0).cast(EXACT))).alias("_t"),
         *[value.alias(c) for c, value in best.items()],
     )
     days = held.select("holding_id", F.explode(F.array("_from", "_to")).alias("day")).filter(
-        F.col("day") < 1 << LEVELS).distinct()
-    around = F.transform(F.sequence(F.lit(0), F.lit(LEVELS)), lambda k: F.struct(
+        F.col("day") < 1 << levels).distinct()
+    around = F.transform(F.sequence(F.lit(0), F.lit(levels)), lambda k: F.struct(
         k.alias("level"), F.call_function("shiftright", F.col("day"), k).alias("block")))
     by_parish = days.select("holding_id", "day", F.inline(around)).join(
         by_block, ["holding_id", "level", "block"], "left"
@@ -230,6 +228,6 @@ def holding_seat_history(rollup: DataFrame, parcels: DataFrame, patches: DataFra
     ).withColumn("_until", F.lead("day").over(in_order)).filter("seat is not null")
 
     def date(day):
-        return F.when(F.col(day) > 0, F.date_from_unix_date(first + F.col(day) - 1))
+        return F.when(F.col(day) > 0, F.date_from_unix_date(F.col(day) + (first - 1)))
 
     return runs.select("holding_id", date("day").alias("valid_from"), date("_until").alias("valid_to"), "seat.*")

@@ -124,3 +124,18 @@ def test_no_stay_is_split(seats):
     alike = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in keys]
     assert a.join(b, [F.col("a.valid_to") == F.col("b.valid_from"), *alike]).isEmpty()
     assert not seats.filter("valid_from is not null").isEmpty()
+
+
+def test_points_of_parcels_are_worked_out_once(spark, monkeypatch):
+    read, conformed = [], inputs.conformed_parcels
+    monkeypatch.setattr(inputs, "conformed_parcels", lambda *args: read.append(args) or conformed(*args))
+    changes.holding_seat_history(spark, scale_dir("odd"))
+    assert len(read) == 1
+
+
+def test_seats_without_changes_last(spark):
+    folder = scale_dir("sf0.001")
+    rollup, feed = inputs.exact_rollup(spark, folder), inputs.parcel_changes(spark, folder).limit(0)
+    found = history.holding_seat_history(rollup, inputs.conformed_parcels(spark, folder), inputs.flagged_patches(spark, folder), feed)
+    wanted = changes.holdings_from_rollup(rollup).filter("seat_parcel_id is not null")
+    assert found.filter("valid_from is null and valid_to is null").count() == found.count() == wanted.count() > 0
